@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shopledger.operators.cleanse import typed_sql
+
 from shopledger.functions.money import AMOUNT_TYPE, line_total, sales_tax
 
 
@@ -86,3 +88,41 @@ def orders_with_totals(totals: DataFrame, orders: DataFrame) -> DataFrame:
     return totals.join(orders.select("order_id", "date_shipped"), "order_id", "left").select(
         "order_id", "subtotal", "order_total", "date_shipped"
     )
+
+
+# --- reference SQL (DuckDB, over the raw feeds; see cleanse.TYPED_TABLES_SQL) --------------
+
+
+_RATED = """
+, t_rated AS (
+  SELECT o.order_id, o.customer_id, c.zip, t.rate
+  FROM t_orders o LEFT JOIN t_customer c USING (customer_id) LEFT JOIN t_tax_rate t ON t.zip = c.zip),
+t_sub AS (
+  SELECT o.order_id, CAST(sum(l.line_total) AS DECIMAL(18,2)) AS subtotal
+  FROM t_orders o LEFT JOIN t_line_totals l USING (order_id) GROUP BY o.order_id),
+t_billed AS (
+  SELECT r.order_id, r.customer_id, s.subtotal,
+         CAST(round(CAST(s.subtotal AS DECIMAL(18,2)) * r.rate, 2) AS DECIMAL(18,2)) AS sales_tax
+  FROM t_rated r JOIN t_sub s USING (order_id))
+"""
+
+LINE_TOTALS_SQL = typed_sql("SELECT * FROM t_line_totals")
+
+ORDER_SUBTOTALS_SQL = typed_sql(_RATED + "SELECT order_id, subtotal FROM t_sub")
+
+ORDER_TAX_RATES_SQL = typed_sql(_RATED + "SELECT order_id, customer_id, zip, rate FROM t_rated")
+
+ORDER_TOTALS_SQL = typed_sql(_RATED + """
+SELECT order_id, customer_id, subtotal, sales_tax, CAST(subtotal + sales_tax AS DECIMAL(18,2)) AS order_total FROM t_billed
+""")
+
+ORDER_TABLE_EVOLUTION_SQL = typed_sql(_RATED + """
+SELECT o.order_id, o.date_placed, o.date_shipped, o.customer_id, s.subtotal,
+       CAST(0 AS DECIMAL(18,2)) AS sales_tax, CAST(s.subtotal AS DECIMAL(18,2)) AS order_total
+FROM t_orders o JOIN t_sub s USING (order_id)
+""")
+
+ORDERS_WITH_TOTALS_SQL = typed_sql(_RATED + """
+SELECT b.order_id, b.subtotal, CAST(b.subtotal + b.sales_tax AS DECIMAL(18,2)) AS order_total, o.date_shipped
+FROM t_billed b JOIN t_orders o USING (order_id)
+""")

@@ -155,3 +155,100 @@ def build_tax_rates(raw_tax: DataFrame) -> DataFrame:
         parse_rate("combined_rate").alias("rate"),
     ).filter(F.col("zip").isNotNull() & F.col("rate").isNotNull())
     return single_version(rows, "zip", ["rate"])
+
+
+# --- reference SQL ------------------------------------------------------------------------
+# The typed tables written as plain DuckDB SQL over the raw feeds (registered as views under
+# their own names). Tests run each job against a statement built on these common table
+# expressions; the `t_` prefix keeps them apart from other views of the same name.
+
+TYPED_TABLES_SQL = r"""
+t_cust_keyed AS (
+  SELECT CASE WHEN regexp_full_match(trim(customer_id), '[0-9]{1,18}')
+              THEN TRY_CAST(trim(customer_id) AS BIGINT) END AS customer_id,
+         first_name, last_name, city, state, zip, address1, address2, email, birthdate
+  FROM raw_customers),
+t_cust_one AS (SELECT DISTINCT * FROM t_cust_keyed WHERE customer_id IS NOT NULL),
+t_customer AS (
+  SELECT customer_id, first_name, last_name, email, address1,
+         CASE WHEN trim(address2) <> '' THEN address2 END AS address2,
+         CAST(NULL AS VARCHAR) AS phone,
+         CASE WHEN regexp_full_match(trim(birthdate), '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}')
+              THEN CAST(try_strptime(split_part(trim(birthdate), '/', 3) || '-'
+                        || lpad(split_part(trim(birthdate), '/', 1), 2, '0') || '-'
+                        || lpad(split_part(trim(birthdate), '/', 2), 2, '0'), '%Y-%m-%d') AS DATE) END AS birthdate,
+         CASE WHEN regexp_full_match(trim(zip), '[0-9]{1,5}') THEN lpad(trim(zip), 5, '0') END AS zip
+  FROM t_cust_one
+  WHERE customer_id IN (SELECT customer_id FROM t_cust_one GROUP BY customer_id HAVING count(*) = 1)),
+t_city_rows AS (
+  SELECT DISTINCT CASE WHEN regexp_full_match(trim(zip), '[0-9]{1,5}') THEN lpad(trim(zip), 5, '0') END AS zip,
+         city, state
+  FROM raw_customers),
+t_city AS (
+  SELECT zip, city, state FROM t_city_rows
+  WHERE zip IN (SELECT zip FROM t_city_rows WHERE zip IS NOT NULL GROUP BY zip HAVING count(*) = 1)),
+t_prod_keyed AS (
+  SELECT CASE WHEN regexp_full_match(trim(product_id), '[0-9]{1,18}')
+              THEN TRY_CAST(trim(product_id) AS BIGINT) END AS product_id,
+         name, price, qty_on_hand
+  FROM raw_products),
+t_prod_one AS (SELECT DISTINCT * FROM t_prod_keyed WHERE product_id IS NOT NULL),
+t_product AS (
+  SELECT product_id, name,
+         CASE WHEN regexp_full_match(trim(replace(replace(price, '$', ''), ',', '')), '-?([0-9]+(\.[0-9]{0,2})?|\.[0-9]{1,2})')
+              THEN TRY_CAST(trim(replace(replace(price, '$', ''), ',', '')) AS DECIMAL(6,2)) END AS current_price,
+         CASE WHEN regexp_full_match(trim(qty_on_hand), '-?[0-9]+')
+              THEN TRY_CAST(trim(qty_on_hand) AS INTEGER) END AS qty_on_hand
+  FROM t_prod_one
+  WHERE product_id IN (SELECT product_id FROM t_prod_one GROUP BY product_id HAVING count(*) = 1)),
+t_ord_keyed AS (
+  SELECT CASE WHEN regexp_full_match(trim(order_id), '[0-9]+') THEN TRY_CAST(trim(order_id) AS BIGINT) END AS order_id,
+         customer_id, date_placed, date_shipped
+  FROM raw_orders),
+t_ord_one AS (SELECT DISTINCT * FROM t_ord_keyed WHERE order_id IS NOT NULL),
+t_ord_typed AS (
+  SELECT order_id,
+         CASE WHEN regexp_full_match(trim(date_placed), '[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{4}/[0-9]{2}/[0-9]{2}')
+              THEN CAST(try_strptime(replace(trim(date_placed), '/', '-'), '%Y-%m-%d') AS DATE) END AS date_placed,
+         CASE WHEN lower(trim(date_shipped)) = 'cancelled' THEN NULL
+              WHEN regexp_full_match(trim(date_shipped), '[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{4}/[0-9]{2}/[0-9]{2}')
+              THEN CAST(try_strptime(replace(trim(date_shipped), '/', '-'), '%Y-%m-%d') AS DATE) END AS date_shipped,
+         CASE WHEN regexp_full_match(trim(customer_id), '[0-9]+') THEN TRY_CAST(trim(customer_id) AS BIGINT) END AS customer_id
+  FROM t_ord_one
+  WHERE order_id IN (SELECT order_id FROM t_ord_one GROUP BY order_id HAVING count(*) = 1)),
+t_orders AS (
+  SELECT order_id, date_placed, date_shipped, customer_id FROM t_ord_typed
+  WHERE customer_id IS NULL OR customer_id IN (SELECT customer_id FROM t_customer)),
+t_line_units AS (
+  SELECT CASE WHEN regexp_full_match(trim(order_id), '[0-9]+') THEN TRY_CAST(trim(order_id) AS BIGINT) END AS order_id,
+         CASE WHEN regexp_full_match(trim(product_id), '[0-9]+') THEN TRY_CAST(trim(product_id) AS BIGINT) END AS product_id
+  FROM raw_order_lines),
+t_order_line AS (
+  SELECT order_id, product_id, CAST(count(*) AS INTEGER) AS quantity FROM t_line_units
+  WHERE order_id IN (SELECT order_id FROM t_orders) AND product_id IN (SELECT product_id FROM t_product)
+  GROUP BY order_id, product_id),
+t_tax_rows AS (
+  SELECT DISTINCT lpad(trim(zip), 5, '0') AS zip, TRY_CAST(trim(combined_rate) AS DECIMAL(7,6)) AS rate
+  FROM tax_rates
+  WHERE regexp_full_match(trim(zip), '[0-9]{1,5}') AND TRY_CAST(trim(zip) AS INTEGER) > 0
+    AND TRY_CAST(trim(combined_rate) AS DECIMAL(7,6)) = TRY_CAST(trim(combined_rate) AS DECIMAL(38,18))),
+t_tax_rate AS (
+  SELECT zip, rate FROM t_tax_rows WHERE zip IN (SELECT zip FROM t_tax_rows GROUP BY zip HAVING count(*) = 1)),
+t_line_totals AS (
+  SELECT l.order_id, l.product_id, l.quantity, p.current_price AS unit_price,
+         CAST(l.quantity * p.current_price AS DECIMAL(18,2)) AS line_total
+  FROM t_order_line l LEFT JOIN t_product p USING (product_id))
+"""
+
+
+def typed_sql(select: str) -> str:
+    """A full DuckDB statement: the typed-table expressions followed by `select`."""
+    return "WITH " + TYPED_TABLES_SQL.strip() + "\n" + select.strip()
+
+
+CUSTOMER_TABLE_SQL = typed_sql("SELECT * FROM t_customer")
+CITY_TABLE_SQL = typed_sql("SELECT * FROM t_city")
+PRODUCT_TABLE_SQL = typed_sql("SELECT * FROM t_product")
+ORDER_TABLE_SQL = typed_sql("SELECT * FROM t_orders")
+ORDER_LINE_TABLE_SQL = typed_sql("SELECT * FROM t_order_line")
+TAX_RATE_SQL = typed_sql("SELECT * FROM t_tax_rate")

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shopledger.operators.cleanse import typed_sql
+
 from shopledger.functions.text import joined, ordered_list
 
 
@@ -168,3 +170,87 @@ def products_of_customer(customer_id: int, orders: DataFrame, order_lines: DataF
     theirs = orders.filter(F.col("customer_id") == F.lit(customer_id)).select("order_id")
     bought = order_lines.join(theirs, "order_id", "left_semi").select("product_id")
     return products.join(bought, "product_id", "left_semi").select("product_id", "name", "current_price")
+
+
+# --- reference SQL (DuckDB, over the raw feeds; see cleanse.TYPED_TABLES_SQL) --------------
+
+
+_PAIRS = """
+, t_pairs AS (
+  SELECT DISTINCT l.product_id, o.customer_id
+  FROM t_order_line l JOIN t_orders o USING (order_id) WHERE o.customer_id IS NOT NULL)
+"""
+
+PRODUCT_BUYERS_SQL = typed_sql(_PAIRS + """
+, t_lists AS (
+  SELECT pr.product_id,
+         string_agg(c.customer_id || ' ' || c.first_name || ' ' || c.last_name, ',' ORDER BY c.customer_id) AS customers
+  FROM t_pairs pr JOIN t_customer c USING (customer_id)
+  WHERE c.first_name IS NOT NULL AND c.last_name IS NOT NULL
+  GROUP BY pr.product_id)
+SELECT p.product_id, p.name AS product_name, l.customers
+FROM t_product p LEFT JOIN t_lists l USING (product_id)
+""")
+
+CUSTOMER_PURCHASES_SQL = typed_sql(_PAIRS + """
+, t_lists AS (
+  SELECT pr.customer_id, string_agg(p.product_id || ' ' || p.name, '|' ORDER BY p.product_id) AS products
+  FROM t_pairs pr JOIN t_product p USING (product_id)
+  WHERE p.name IS NOT NULL
+  GROUP BY pr.customer_id)
+SELECT c.customer_id, c.first_name, c.last_name, l.products
+FROM t_customer c LEFT JOIN t_lists l USING (customer_id)
+""")
+
+PRODUCT_BUYER_ROWS_SQL = typed_sql("""
+SELECT p.product_id, p.name AS product_name, l.order_id, l.quantity, c.customer_id, c.first_name, c.last_name
+FROM t_product p
+LEFT JOIN t_order_line l ON l.product_id = p.product_id
+LEFT JOIN t_orders o ON o.order_id = l.order_id
+LEFT JOIN t_customer c ON c.customer_id = o.customer_id
+""")
+
+CUSTOMER_PRODUCT_ROWS_SQL = typed_sql("""
+SELECT c.customer_id, c.first_name, c.last_name, o.order_id, l.product_id, p.name AS product_name, l.quantity
+FROM t_customer c
+LEFT JOIN t_orders o ON o.customer_id = c.customer_id
+LEFT JOIN t_order_line l ON l.order_id = o.order_id
+LEFT JOIN t_product p ON p.product_id = l.product_id
+""")
+
+CUSTOMER_NAMES_SQL = typed_sql("""
+SELECT last_name, first_name FROM t_customer
+ORDER BY lower(rtrim(last_name)) NULLS FIRST, lower(rtrim(first_name)) NULLS FIRST,
+         last_name NULLS FIRST, first_name NULLS FIRST
+""")
+
+CUSTOMER_ADDRESSES_SQL = typed_sql("""
+SELECT c.customer_id AS customer_number, c.first_name, c.last_name, c.address1 AS street1, c.address2 AS street2,
+       ci.city, ci.state AS st, c.zip AS zip_code
+FROM t_customer c JOIN t_city ci USING (zip)
+""")
+
+CUSTOMERS_WITH_CITIES_SQL = typed_sql("""
+SELECT c.customer_id, c.first_name, c.last_name, c.zip, ci.city, ci.state
+FROM t_customer c LEFT JOIN t_city ci USING (zip)
+""")
+
+MAILING_LABELS_SQL = typed_sql("""
+SELECT c.customer_id, c.first_name || ' ' || c.last_name AS customer_name,
+       c.address1 || coalesce(chr(10) || c.address2, '') || chr(10) || ci.city || chr(10) || ci.state || chr(10) || c.zip
+         AS address_info
+FROM t_customer c JOIN t_city ci USING (zip)
+""")
+
+CUSTOMERS_BY_EMAIL_SQL = typed_sql("""
+SELECT e.lookup_id, c.customer_id, c.email FROM email_lookups e JOIN t_customer c ON c.email = e.email
+""")
+
+PRODUCTS_BY_NAME_PREFIX_SQL = typed_sql("""
+SELECT product_id, name, current_price, qty_on_hand FROM t_product WHERE starts_with(name, 'Steel ')
+""")
+
+PRODUCTS_OF_CUSTOMER_SQL = typed_sql("""
+SELECT product_id, name, current_price FROM t_product
+WHERE product_id IN (SELECT l.product_id FROM t_order_line l JOIN t_orders o USING (order_id) WHERE o.customer_id = 100000)
+""")
