@@ -189,14 +189,14 @@ def fold_input(
         lines.join(order_known, "order_id", "left")
         .join(line_state, ["order_id", "product_id"], "left")
         .select(
-            "product_id", "seq", F.lit("line").alias("kind"), "op", "order_id", "quantity",
+            "product_id", "seq", "ts", F.lit("line").alias("kind"), "op", "order_id", "quantity",
             fold.no_price().alias("new_price"),
             F.coalesce("order_known", F.lit(False)).alias("order_known"),
             "line_qty0", "line_price0",
         )
     )
     price_rows = prices.select(
-        "product_id", "seq", F.lit("price").alias("kind"), F.lit(None).cast("string").alias("op"),
+        "product_id", "seq", "ts", F.lit("price").alias("kind"), F.lit(None).cast("string").alias("op"),
         F.lit(None).cast("long").alias("order_id"), F.lit(None).cast("int").alias("quantity"), "new_price",
         F.lit(False).alias("order_known"), F.lit(None).cast("int").alias("line_qty0"), fold.no_price().alias("line_price0"),
     )
@@ -229,7 +229,7 @@ def insert_stock_guard(lines: DataFrame, products: DataFrame) -> DataFrame:
         F.lit(True).alias("product_known"),
     )
     rows = inserts.join(product_state, "product_id", "left").select(
-        "product_id", "seq", F.lit("line").alias("kind"), "op", "order_id", "quantity",
+        "product_id", "seq", "ts", F.lit("line").alias("kind"), "op", "order_id", "quantity",
         fold.no_price().alias("new_price"), F.lit(True).alias("order_known"),
         F.coalesce("product_known", F.lit(False)).alias("product_known"), "start_stock", "start_price",
         F.lit(None).cast("int").alias("line_qty0"), fold.no_price().alias("line_price0"),

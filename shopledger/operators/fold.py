@@ -35,7 +35,7 @@ BAD_OP = "bad_op"
 # Columns the fold reads. `kind` is 'price' or 'line'; price rows only move the price in
 # force. The start_* and line_* columns carry the state before the batch.
 FOLD_INPUT = [
-    "product_id", "seq", "kind", "op", "order_id", "quantity", "new_price",
+    "product_id", "seq", "ts", "kind", "op", "order_id", "quantity", "new_price",
     "order_known", "product_known", "start_stock", "start_price", "line_qty0", "line_price0",
 ]
 
@@ -49,12 +49,13 @@ FOLD_OUTPUT = T.StructType([
     T.StructField("old_quantity", T.IntegerType(), True),
     T.StructField("stock_after", T.IntegerType(), True),
     T.StructField("unit_price", T.DecimalType(6, 2), True),
+    T.StructField("ts", T.TimestampType(), True),
 ])
 
 _ARROW_OUT = pa.schema([
     ("seq", pa.int64()), ("op", pa.string()), ("order_id", pa.int64()), ("product_id", pa.int64()),
     ("quantity", pa.int32()), ("status", pa.string()), ("old_quantity", pa.int32()),
-    ("stock_after", pa.int32()), ("unit_price", pa.decimal128(6, 2)),
+    ("stock_after", pa.int32()), ("unit_price", pa.decimal128(6, 2)), ("ts", pa.timestamp("us", tz="UTC")),
 ])
 
 
@@ -120,7 +121,7 @@ def decide_rows(rows: Iterator[dict], guard: str = "whole", inserts_only: bool =
             lines[oid] = None
         yield {
             "seq": r["seq"], "op": op, "order_id": oid, "product_id": pid, "quantity": q,
-            "status": status, "old_quantity": old_q, "stock_after": stock, "unit_price": unit,
+            "status": status, "old_quantity": old_q, "stock_after": stock, "unit_price": unit, "ts": r["ts"],
         }
 
 
