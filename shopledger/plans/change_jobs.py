@@ -28,8 +28,12 @@ class SinglePass:
 
     def __init__(self, spark: SparkSession, data_dir: str, job: str, guard: str = "whole"):
         self.spark = spark
-        self.model = Model(spark, data_dir)
         self.dir = run_dir(spark, job)
+        # The tables every later step reads again are written once; cities and tax rates
+        # are small and read once, so they stay lazy.
+        self.model = Model(spark, data_dir).persist_to(
+            os.path.join(self.dir, "loaded"), ["customers", "products", "orders", "order_lines"]
+        )
         self.guard = guard
 
     def table(self, df: DataFrame, name: str) -> DataFrame:

@@ -6,13 +6,17 @@ When a job uses the same table twice, Spark reuses the shuffle (ReusedExchange).
 
 from __future__ import annotations
 
+import os
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shopledger.operators import billing, cleanse
+from shopledger.sinks.tables import materialize
 from shopledger.sources.feeds import Feeds
 
+BASE_TABLES = ["customers", "cities", "tax_rates", "products", "orders", "order_lines"]
+
 
 class Model:
     """Typed tables (customer, city, product, orders, order_line, tax_rate) over the raw feeds."""
@@ -21,6 +25,19 @@ class Model:
         self.spark = spark
         self.feeds = Feeds(spark, data_dir)
 
+    def persist_to(self, out_dir: str, names: list[str] = BASE_TABLES) -> "Model":
+        """Write the typed tables under `out_dir` in dependency order and use the written copies.
+
+        Customers are written before the orders that check them, and orders and products
+        before the lines that check both, so every table is built once and later jobs
+        read files instead of re-cleaning the raw feeds.
+        """
+        for name in [n for n in BASE_TABLES if n in names]:
+            table = getattr(self, name)
+            self.__dict__[name] = materialize(self.spark, table, os.path.join(out_dir, name))
+        self.__dict__.pop("line_totals", None)
+        return self
+
     @cached_property
     def customers(self) -> DataFrame:
         return cleanse.build_customers(self.feeds.raw_customers)

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from shopledger.operators import billing, cleanse, reports
-from shopledger.plans import jobs
+from shopledger.operators import analytics, billing, cleanse, reports
+from shopledger.plans import jobs, report_jobs
 from tests.compare import assert_same
 
 CASES = {
@@ -31,6 +31,12 @@ CASES = {
     "order_totals": (jobs.order_totals, billing.ORDER_TOTALS_SQL),
     "order_table_evolution": (jobs.order_table_evolution, billing.ORDER_TABLE_EVOLUTION_SQL),
     "orders_with_totals": (jobs.orders_with_totals, billing.ORDERS_WITH_TOTALS_SQL),
+    "revenue_by_product": (report_jobs.revenue_by_product, analytics.REVENUE_BY_PRODUCT_SQL),
+    "revenue_by_city": (report_jobs.revenue_by_city, analytics.REVENUE_BY_CITY_SQL),
+    "revenue_by_state": (report_jobs.revenue_by_state, analytics.REVENUE_BY_STATE_SQL),
+    "monthly_sales_trends": (report_jobs.monthly_sales_trends, analytics.MONTHLY_SALES_TRENDS_SQL),
+    "daily_sales_trends": (report_jobs.daily_sales_trends, analytics.DAILY_SALES_TRENDS_SQL),
+    "customer_behavior": (report_jobs.customer_behavior, analytics.CUSTOMER_BEHAVIOR_SQL),
 }
 
 
