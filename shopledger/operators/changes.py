@@ -119,9 +119,12 @@ def apply_price_updates(products: DataFrame, prices: DataFrame) -> DataFrame:
     )
 
 
-def prices_as_of(products: DataFrame, prices: DataFrame, at_micros: int) -> DataFrame:
-    """Each product's price at an instant: the last update strictly before it, else the loaded price."""
-    before = prices.filter(F.unix_micros("ts") < F.lit(at_micros))
+def prices_as_of(products: DataFrame, prices: DataFrame, at) -> DataFrame:
+    """Each product's price at an instant: the last update strictly before it, else the loaded price.
+
+    `at` is a time-zone-aware datetime; the comparison is pushed down to the Parquet scan.
+    """
+    before = prices.filter(F.col("ts") < F.lit(at))
     last = latest_prices(before)
     return products.join(last, "product_id", "left").select(
         "product_id",

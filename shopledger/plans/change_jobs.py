@@ -88,8 +88,7 @@ def current_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 def prices_as_of(spark: SparkSession, data_dir: str, at: dt.datetime = dt.datetime(2025, 7, 1, tzinfo=dt.timezone.utc)) -> DataFrame:
     """Every product's price at one instant."""
     m = Model(spark, data_dir)
-    micros = int(at.timestamp()) * 1_000_000 + at.microsecond
-    return changes.prices_as_of(m.products, changes.valid_prices(m.price_updates, m.products), micros)
+    return changes.prices_as_of(m.products, changes.valid_prices(m.price_updates, m.products), at)
 
 
 def insert_price_capture(spark: SparkSession, data_dir: str) -> DataFrame:

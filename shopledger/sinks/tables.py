@@ -52,7 +52,7 @@ def _unescape(c):
 
 def read_delimited(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
     """Parse an `export_delimited` folder back into string columns (NULL for \\N)."""
-    files = spark.read.option("wholetext", True).text(path)
+    files = spark.read.text(path, wholetext=True)
     # Escaped backslashes are parked first, so every backslash left escapes a tab or newline.
     parked = F.regexp_replace("value", r"\\\\", "\u0001")
     records = files.select(F.explode(F.split(parked, r"(?<!\\)\n")).alias("rec")).filter(F.col("rec") != "")
