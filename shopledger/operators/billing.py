@@ -83,6 +83,22 @@ def evolve_orders(orders: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
+def sales_tax_by_zip(totals: DataFrame, orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Tax billed per customer zip and month placed: what a store remits per jurisdiction.
+
+    Only orders with a computed tax count. Aggregated per order first, so the result has one
+    row per (zip, month) however many lines the orders had.
+    """
+    taxed = totals.filter(F.col("sales_tax").isNotNull()).select("order_id", "customer_id", "subtotal", "sales_tax")
+    placed = taxed.join(orders.select("order_id", F.trunc("date_placed", "month").alias("month")), "order_id")
+    zipped = placed.join(customers.select("customer_id", "zip"), "customer_id")
+    return zipped.groupBy("zip", "month").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.sum("subtotal").cast(AMOUNT_TYPE).alias("taxable_subtotal"),
+        F.sum("sales_tax").cast(AMOUNT_TYPE).alias("sales_tax"),
+    )
+
+
 def orders_with_totals(totals: DataFrame, orders: DataFrame) -> DataFrame:
     """Every billed order with its subtotal, total and ship date."""
     return totals.join(orders.select("order_id", "date_shipped"), "order_id", "left").select(
@@ -126,3 +142,12 @@ ORDERS_WITH_TOTALS_SQL = typed_sql(_RATED + """
 SELECT b.order_id, b.subtotal, CAST(b.subtotal + b.sales_tax AS DECIMAL(18,2)) AS order_total, o.date_shipped
 FROM t_billed b JOIN t_orders o USING (order_id)
 """)
+
+SALES_TAX_BY_ZIP_SQL = typed_sql(_RATED + """
+SELECT c.zip, CAST(date_trunc('month', o.date_placed) AS DATE) AS month, CAST(count(*) AS BIGINT) AS orders,
+       CAST(sum(b.subtotal) AS DECIMAL(18,2)) AS taxable_subtotal, CAST(sum(b.sales_tax) AS DECIMAL(18,2)) AS sales_tax
+FROM t_billed b JOIN t_orders o USING (order_id) JOIN t_customer c ON c.customer_id = o.customer_id
+WHERE b.sales_tax IS NOT NULL
+GROUP BY c.zip, month
+"""
+)

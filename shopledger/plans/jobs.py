@@ -155,3 +155,10 @@ def orders_with_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     m = Model(spark, data_dir)
     totals = billing.order_totals(m.orders, m.line_totals, m.customers, m.tax_rates)
     return billing.orders_with_totals(totals, m.orders)
+
+
+def sales_tax_by_zip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales tax billed per customer zip and month placed."""
+    m = Model(spark, data_dir)
+    totals = billing.order_totals(m.orders, m.line_totals, m.customers, m.tax_rates)
+    return billing.sales_tax_by_zip(totals, m.orders, m.customers)

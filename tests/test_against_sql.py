@@ -37,6 +37,7 @@ CASES = {
     "monthly_sales_trends": (report_jobs.monthly_sales_trends, analytics.MONTHLY_SALES_TRENDS_SQL),
     "daily_sales_trends": (report_jobs.daily_sales_trends, analytics.DAILY_SALES_TRENDS_SQL),
     "customer_behavior": (report_jobs.customer_behavior, analytics.CUSTOMER_BEHAVIOR_SQL),
+    "sales_tax_by_zip": (jobs.sales_tax_by_zip, billing.SALES_TAX_BY_ZIP_SQL),
 }
 
 
