@@ -44,6 +44,8 @@ def shared_dir(spark: SparkSession) -> str:
             path = spark.conf.get("spark.checkpoint.dir")
         except Exception:
             path = None
+    if not path:
+        path = spark.sparkContext.getCheckpointDir()
     if not path:
         raise ValueError("spark.checkpoint.dir is not set; it must name a folder shared by all executors")
     return path.rstrip("/")

@@ -107,3 +107,19 @@ def test_refreshed_reports(spark, golden):
 def test_batch_apply_matches(spark, golden):
     d = {r.seq: r.status for r in change_jobs.change_batch_apply(spark, golden).collect()}
     assert d == EXPECTED_STATUS
+
+
+def test_strict_batch_fails_without_committing(spark, golden):
+    import os
+    import tempfile
+
+    from shopledger.plans import cascade
+    from shopledger.plans.model import Model
+
+    root = tempfile.mkdtemp(prefix="strict-")
+    m = Model(spark, golden)
+    cascade.ensure_initial(spark, m, root)
+    with pytest.raises(Exception, match="strict mode"):
+        cascade.run_batch(spark, root, 1, m.price_updates, m.line_changes, strict=True)
+    assert cascade.committed_batches(spark, root) == [0]
+    assert not os.path.exists(os.path.join(root, "batch=00001", "orders"))
