@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from shopledger.functions.dates import is_cancelled, parse_mdy, parse_ymd
 from shopledger.functions.keys import blank_to_null, digits_id, short_id, zip5
-from shopledger.functions.money import parse_price, parse_quantity, parse_rate
+from shopledger.functions.money import line_total, parse_price, parse_quantity, parse_rate
 
 
 def single_version(df: DataFrame, key: str, cols: list[str]) -> DataFrame:
@@ -125,23 +125,33 @@ def raw_line_pairs(raw_order_lines: DataFrame) -> DataFrame:
     ).filter(F.col("order_id").isNotNull() & F.col("product_id").isNotNull())
 
 
-def build_order_lines(raw_order_lines: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
-    """Order lines: quantity is the number of raw unit rows per (order, product).
+def priced_order_lines(raw_order_lines: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
+    """Order lines with the product's current price and line total attached.
 
     Units are counted map-side before any join, so the joins see one row per line rather
-    than one per unit. Pairs naming an order or product that is not loaded are left out.
+    than one per unit. The join that checks the product also brings its price, and the
+    order check runs last, so the result leaves hash-partitioned by order_id, the key every
+    later join of lines to orders uses. Pairs naming an order or product that is not loaded
+    are left out.
     """
     counted = (
         raw_line_pairs(raw_order_lines)
         .groupBy("order_id", "product_id")
         .agg(F.count(F.lit(1)).cast("int").alias("quantity"))
     )
-    with_order = counted.join(orders.select("order_id"), "order_id", "left_semi")
-    return with_order.join(products.select("product_id"), "product_id", "left_semi").select(
-        "order_id", "product_id", "quantity"
+    prices = products.select("product_id", F.col("current_price").alias("unit_price"))
+    with_product = counted.join(prices, "product_id")
+    kept = with_product.join(orders.select("order_id"), "order_id", "left_semi")
+    return kept.select(
+        "order_id", "product_id", "quantity", "unit_price", line_total("quantity", "unit_price").alias("line_total")
     )
 
 
+def build_order_lines(raw_order_lines: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
+    """Order lines: quantity is the number of raw unit rows per (order, product)."""
+    return priced_order_lines(raw_order_lines, orders, products).select("order_id", "product_id", "quantity")
+
+
 # --- tax rates ----------------------------------------------------------------------------
 
 def build_tax_rates(raw_tax: DataFrame) -> DataFrame:

@@ -32,7 +32,7 @@ class SinglePass:
         # The tables every later step reads again are written once; cities and tax rates
         # are small and read once, so they stay lazy.
         self.model = Model(spark, data_dir).persist_to(
-            os.path.join(self.dir, "loaded"), ["customers", "products", "orders", "order_lines"]
+            os.path.join(self.dir, "loaded"), ["customers", "products", "orders", "line_totals"]
         )
         self.guard = guard
 

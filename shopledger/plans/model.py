@@ -11,11 +11,11 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopledger.operators import billing, cleanse
+from shopledger.operators import cleanse
 from shopledger.sinks.tables import materialize
 from shopledger.sources.feeds import Feeds
 
-BASE_TABLES = ["customers", "cities", "tax_rates", "products", "orders", "order_lines"]
+BASE_TABLES = ["customers", "cities", "tax_rates", "products", "orders", "line_totals"]
 
 
 class Model:
@@ -35,7 +35,7 @@ class Model:
         for name in [n for n in BASE_TABLES if n in names]:
             table = getattr(self, name)
             self.__dict__[name] = materialize(self.spark, table, os.path.join(out_dir, name))
-        self.__dict__.pop("line_totals", None)
+        self.__dict__.pop("order_lines", None)
         return self
 
     @cached_property
@@ -56,7 +56,7 @@ class Model:
 
     @cached_property
     def order_lines(self) -> DataFrame:
-        return cleanse.build_order_lines(self.feeds.raw_order_lines, self.orders, self.products)
+        return self.line_totals.select("order_id", "product_id", "quantity")
 
     @cached_property
     def tax_rates(self) -> DataFrame:
@@ -64,7 +64,8 @@ class Model:
 
     @cached_property
     def line_totals(self) -> DataFrame:
-        return billing.line_totals(self.order_lines, self.products)
+        """Loaded lines priced at the product's current price (loaded lines carry no price)."""
+        return cleanse.priced_order_lines(self.feeds.raw_order_lines, self.orders, self.products)
 
     @cached_property
     def price_updates(self) -> DataFrame:
