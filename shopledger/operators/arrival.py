@@ -13,7 +13,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-CHUNK_ROWS = 1 << 16
+# Rows per chunk of the prefix maximum. The per-chunk table that is broadcast back holds
+# one row per chunk: about 100,000 rows for 10^11 stored rows.
+CHUNK_ROWS = 1 << 20
 
 
 def stored_order(scan: DataFrame) -> DataFrame:
