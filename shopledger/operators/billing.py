@@ -106,7 +106,7 @@ def orders_with_totals(totals: DataFrame, orders: DataFrame) -> DataFrame:
     )
 
 
-# --- reference SQL (DuckDB, over the raw feeds; see cleanse.TYPED_TABLES_SQL) --------------
+# --- the same results in DuckDB SQL (over the raw feeds; see cleanse.TYPED_TABLES_SQL) -----
 
 
 _RATED = """

@@ -7,7 +7,7 @@ different versions are dropped, never resolved by picking a row; `quality` repor
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopledger.functions.dates import is_cancelled, parse_mdy, parse_ymd
@@ -167,7 +167,7 @@ def build_tax_rates(raw_tax: DataFrame) -> DataFrame:
     return single_version(rows, "zip", ["rate"])
 
 
-# --- reference SQL ------------------------------------------------------------------------
+# --- the same results in DuckDB SQL -------------------------------------------------------
 # The typed tables written as plain DuckDB SQL over the raw feeds (registered as views under
 # their own names). Tests run each job against a statement built on these common table
 # expressions; the `t_` prefix keeps them apart from other views of the same name.

@@ -153,9 +153,5 @@ def fold_changes(fold_input: DataFrame, guard: str = "whole", inserts_only: bool
     return ordered.mapInArrow(_fold_batches(guard, inserts_only), FOLD_OUTPUT)
 
 
-def empty_decisions(spark) -> DataFrame:
-    return spark.createDataFrame([], FOLD_OUTPUT)
-
-
 def no_price() -> F.Column:
     return F.lit(None).cast("decimal(6,2)")

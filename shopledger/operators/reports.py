@@ -172,7 +172,7 @@ def products_of_customer(customer_id: int, orders: DataFrame, order_lines: DataF
     return products.join(bought, "product_id", "left_semi").select("product_id", "name", "current_price")
 
 
-# --- reference SQL (DuckDB, over the raw feeds; see cleanse.TYPED_TABLES_SQL) --------------
+# --- the same results in DuckDB SQL (over the raw feeds; see cleanse.TYPED_TABLES_SQL) -----
 
 
 _PAIRS = """

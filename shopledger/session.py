@@ -55,9 +55,3 @@ def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of a job, under the shared folder."""
     path = os.path.join(shared_dir(spark), "shopledger", job, uuid.uuid4().hex)
     return path
-
-
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Point `SparkContext.checkpoint` at the shared folder when it has no directory yet."""
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(os.path.join(shared_dir(spark), "shopledger", "rdd-checkpoints"))

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -71,6 +69,3 @@ def read_documents(spark: SparkSession, path: str, schema) -> DataFrame:
     """Documents written by `export_documents`, read back with their declared schema."""
     return spark.read.schema(schema).json(path)
 
-
-def exists(path: str) -> bool:
-    return os.path.exists(path)

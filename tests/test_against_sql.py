@@ -1,4 +1,4 @@
-"""Each job against its DuckDB reference statement, on sf0.01 and on the odd-rows copy."""
+"""Each job against a DuckDB statement of the same result, on sf0.01 and on the odd-rows copy."""
 
 from __future__ import annotations
 
