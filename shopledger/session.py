@@ -6,7 +6,6 @@ import os
 import tempfile
 import uuid
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 
@@ -29,10 +28,12 @@ def local_session(cores: str = "*", shuffle_partitions: int = 8, app: str = "sho
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.driver.memory", "8g")
     )
-    if SparkConf().get("spark.checkpoint.dir") is None:
-        builder = builder.config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="shopledger-ck-"))
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
+    sc = spark.sparkContext
+    if not sc.getConf().get("spark.checkpoint.dir") and sc.getCheckpointDir() is None:
+        # Only a local session without a configured shared folder gets a scratch one.
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="shopledger-ck-"))
     return spark
 
 
