@@ -332,3 +332,32 @@ def revenue_deltas(decisions: DataFrame) -> DataFrame:
         .when(op == "delete", -F.col("old_quantity"))
     )
     return accepted(decisions).withColumn("revenue_delta", line_total(units, "unit_price"))
+
+
+def reorder_report(products_after: DataFrame, decisions: DataFrame, window_days: int = 30) -> DataFrame:
+    """Products whose stock after the changes is below their recent net demand.
+
+    Demand is the net units accepted changes put on order lines (inserts add quantity,
+    updates add quantity minus the old quantity, deletes take the old quantity back) during
+    the last `window_days` days before the latest accepted change. Products with unknown
+    (NULL) stock are not listed. The window's end is a scalar subquery, not a collect.
+    """
+    acc = accepted(decisions)
+    end = acc.select(F.max("ts")).scalar()
+    op = F.col("op")
+    units = (
+        F.when(op == "insert", F.col("quantity"))
+        .when(op == "update", F.col("quantity") - F.col("old_quantity"))
+        .when(op == "delete", -F.col("old_quantity"))
+    )
+    recent = acc.filter(F.col("ts") > end - F.expr(f"INTERVAL {int(window_days)} DAYS"))
+    demand = recent.groupBy("product_id").agg(F.sum(units).cast("long").alias("units_last_window"))
+    return (
+        products_after.filter(F.col("qty_on_hand").isNotNull())
+        .join(demand, "product_id")
+        .filter(F.col("qty_on_hand") < F.col("units_last_window"))
+        .select(
+            "product_id", "name", "qty_on_hand", "units_last_window",
+            (F.col("units_last_window") - F.col("qty_on_hand")).alias("shortfall"),
+        )
+    )

@@ -206,3 +206,10 @@ def late_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
     valid_p = prices.join(known, "product_id", "left_semi")
     valid_l = lines.filter(changes.normalised_op().isin(*changes.OPS))
     return arrival.late_rows(valid_p, valid_l)
+
+
+def reorder_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products whose stock after the changes is below their net demand of the last 30 days."""
+    run = SinglePass(spark, data_dir, "reorder_report")
+    products = changes.maintain_stock(run.model.products, run.decisions)
+    return changes.reorder_report(products, run.decisions)

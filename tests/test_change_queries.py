@@ -78,3 +78,24 @@ def test_quantity_defaults(spark, setup):
     want = {r.seq: (r.op, r.order_id, r.product_id, 1 if pd.isna(r.quantity) else int(r.quantity)) for r in ln.itertuples()}
     got = {r.seq: (r.op, r.order_id, r.product_id, r.quantity) for r in change_jobs.quantity_defaults(spark, path).collect()}
     assert got == want
+
+
+def test_reorder_report_against_model(spark, setup):
+    path, products, _, _ = setup
+    from tests.test_changes import sequential_model
+
+    run = change_jobs.SinglePass(spark, path, "test_reorder")
+    rows = [r for r in run.decisions.collect() if r.status == "accepted"]
+    _, stock = sequential_model(Model(spark, path))
+    if not rows:
+        assert change_jobs.reorder_report(spark, path).count() == 0
+        return
+    end = max(r.ts for r in rows)
+    demand = {}
+    for r in rows:
+        if r.ts > end - dt.timedelta(days=30):
+            u = r.quantity if r.op == "insert" else (r.quantity - r.old_quantity if r.op == "update" else -r.old_quantity)
+            demand[r.product_id] = demand.get(r.product_id, 0) + u
+    want = {pid: (stock[pid], u, u - stock[pid]) for pid, u in demand.items() if stock.get(pid) is not None and stock[pid] < u}
+    got = {r.product_id: (r.qty_on_hand, r.units_last_window, r.shortfall) for r in change_jobs.reorder_report(spark, path).collect()}
+    assert got == want
