@@ -335,12 +335,14 @@ def revenue_deltas(decisions: DataFrame) -> DataFrame:
 
 
 def reorder_report(products_after: DataFrame, decisions: DataFrame, window_days: int = 30) -> DataFrame:
-    """Products whose stock after the changes is below their recent net demand.
+    """Days of stock cover per product with recent demand, flagged when below the window.
 
     Demand is the net units accepted changes put on order lines (inserts add quantity,
     updates add quantity minus the old quantity, deletes take the old quantity back) during
-    the last `window_days` days before the latest accepted change. Products with unknown
-    (NULL) stock are not listed. The window's end is a scalar subquery, not a collect.
+    the last `window_days` days before the latest accepted change. Only products with
+    known stock and positive demand are listed; `days_of_cover` is stock divided by daily
+    demand and `reorder` is true when it is below `window_days`. The window's end is a
+    scalar subquery, not a collect.
     """
     acc = accepted(decisions)
     end = acc.select(F.max("ts")).scalar()
@@ -352,12 +354,12 @@ def reorder_report(products_after: DataFrame, decisions: DataFrame, window_days:
     )
     recent = acc.filter(F.col("ts") > end - F.expr(f"INTERVAL {int(window_days)} DAYS"))
     demand = recent.groupBy("product_id").agg(F.sum(units).cast("long").alias("units_last_window"))
+    cover = F.col("qty_on_hand").cast("double") / (F.col("units_last_window").cast("double") / F.lit(float(window_days)))
     return (
         products_after.filter(F.col("qty_on_hand").isNotNull())
-        .join(demand, "product_id")
-        .filter(F.col("qty_on_hand") < F.col("units_last_window"))
+        .join(demand.filter(F.col("units_last_window") > 0), "product_id")
         .select(
             "product_id", "name", "qty_on_hand", "units_last_window",
-            (F.col("units_last_window") - F.col("qty_on_hand")).alias("shortfall"),
+            cover.alias("days_of_cover"), (cover < F.lit(float(window_days))).alias("reorder"),
         )
     )

@@ -209,7 +209,7 @@ def late_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reorder_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Products whose stock after the changes is below their net demand of the last 30 days."""
+    """Days of stock cover per product with demand in the last 30 days of changes."""
     run = SinglePass(spark, data_dir, "reorder_report")
     products = changes.maintain_stock(run.model.products, run.decisions)
     return changes.reorder_report(products, run.decisions)

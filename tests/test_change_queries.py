@@ -96,6 +96,9 @@ def test_reorder_report_against_model(spark, setup):
         if r.ts > end - dt.timedelta(days=30):
             u = r.quantity if r.op == "insert" else (r.quantity - r.old_quantity if r.op == "update" else -r.old_quantity)
             demand[r.product_id] = demand.get(r.product_id, 0) + u
-    want = {pid: (stock[pid], u, u - stock[pid]) for pid, u in demand.items() if stock.get(pid) is not None and stock[pid] < u}
-    got = {r.product_id: (r.qty_on_hand, r.units_last_window, r.shortfall) for r in change_jobs.reorder_report(spark, path).collect()}
-    assert got == want
+    want = {
+        pid: (stock[pid], u, stock[pid] / (u / 30.0) < 30.0)
+        for pid, u in demand.items() if stock.get(pid) is not None and u > 0
+    }
+    got = {r.product_id: (r.qty_on_hand, r.units_last_window, r.reorder) for r in change_jobs.reorder_report(spark, path).collect()}
+    assert got == want and want
