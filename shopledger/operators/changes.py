@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from shopledger.functions.money import AMOUNT_TYPE, line_total, sales_tax
 from shopledger.operators import fold
+from shopledger.operators.cleanse import typed_sql
 from shopledger.operators.fold import ACCEPTED, BAD_OP
 
 OPS = ["insert", "update", "delete"]
@@ -363,3 +364,57 @@ def reorder_report(products_after: DataFrame, decisions: DataFrame, window_days:
             cover.alias("days_of_cover"), (cover < F.lit(float(window_days))).alias("reorder"),
         )
     )
+
+
+# --- the same results in DuckDB SQL (over the raw feeds; see cleanse.TYPED_TABLES_SQL) -----
+
+_VALID_PRICES = """
+, t_vp AS (
+  SELECT DISTINCT seq, ts, product_id, new_price FROM price_updates
+  WHERE product_id IN (SELECT product_id FROM t_product))
+"""
+
+CHANGE_FEED_VALIDATION_SQL = typed_sql("""
+SELECT 'price' AS feed, seq, CAST(count(*) AS BIGINT) AS copies,
+       CASE WHEN any_value(product_id) IN (SELECT product_id FROM t_product) THEN 'valid' ELSE 'unknown_product' END
+         AS status
+FROM price_updates GROUP BY seq
+UNION ALL
+SELECT 'line' AS feed, seq, CAST(count(*) AS BIGINT) AS copies,
+       CASE WHEN lower(trim(any_value(op))) IN ('insert', 'update', 'delete') THEN 'valid' ELSE 'bad_op' END AS status
+FROM line_changes GROUP BY seq
+""")
+
+QUANTITY_DEFAULTS_SQL = typed_sql("""
+SELECT DISTINCT seq, lower(trim(op)) AS op, order_id, product_id, CAST(coalesce(quantity, 1) AS INTEGER) AS quantity
+FROM line_changes WHERE lower(trim(op)) IN ('insert', 'update')
+""")
+
+CURRENT_PRICES_SQL = typed_sql(_VALID_PRICES + """
+, t_last AS (
+  SELECT v.product_id, v.new_price FROM t_vp v
+  JOIN (SELECT product_id, max(seq) AS seq FROM t_vp GROUP BY product_id) m USING (product_id, seq))
+SELECT p.product_id, p.name,
+       CASE WHEN l.product_id IS NOT NULL THEN l.new_price ELSE p.current_price END AS current_price, p.qty_on_hand
+FROM t_product p LEFT JOIN t_last l USING (product_id)
+""")
+
+PRICES_AS_OF_SQL = typed_sql(_VALID_PRICES + """
+, t_before AS (SELECT * FROM t_vp WHERE ts < TIMESTAMPTZ '2025-07-01 00:00:00+00'),
+t_last AS (
+  SELECT v.product_id, v.new_price, v.seq FROM t_before v
+  JOIN (SELECT product_id, max(seq) AS seq FROM t_before GROUP BY product_id) m USING (product_id, seq))
+SELECT p.product_id, CASE WHEN l.product_id IS NOT NULL THEN l.new_price ELSE p.current_price END AS price,
+       l.seq AS last_seq
+FROM t_product p LEFT JOIN t_last l USING (product_id)
+""")
+
+INSERT_PRICE_CAPTURE_SQL = typed_sql(_VALID_PRICES + """
+, t_ins AS (
+  SELECT DISTINCT seq, order_id, product_id FROM line_changes WHERE lower(trim(op)) = 'insert')
+SELECT i.seq, i.order_id, i.product_id,
+       CASE WHEN u.seq IS NOT NULL THEN u.new_price ELSE p.current_price END AS unit_price
+FROM t_ins i
+ASOF LEFT JOIN t_vp u ON i.product_id = u.product_id AND i.seq > u.seq
+LEFT JOIN t_product p ON p.product_id = i.product_id
+""")

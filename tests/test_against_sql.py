@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from shopledger.operators import analytics, billing, cleanse, reports
-from shopledger.plans import jobs, report_jobs
+from shopledger.operators import analytics, billing, changes, cleanse, reports
+from shopledger.plans import change_jobs, jobs, report_jobs
 from tests.compare import assert_same
 
 CASES = {
@@ -38,6 +38,11 @@ CASES = {
     "daily_sales_trends": (report_jobs.daily_sales_trends, analytics.DAILY_SALES_TRENDS_SQL),
     "customer_behavior": (report_jobs.customer_behavior, analytics.CUSTOMER_BEHAVIOR_SQL),
     "sales_tax_by_zip": (jobs.sales_tax_by_zip, billing.SALES_TAX_BY_ZIP_SQL),
+    "change_feed_validation": (change_jobs.change_feed_validation, changes.CHANGE_FEED_VALIDATION_SQL),
+    "quantity_defaults": (change_jobs.quantity_defaults, changes.QUANTITY_DEFAULTS_SQL),
+    "current_prices": (change_jobs.current_prices, changes.CURRENT_PRICES_SQL),
+    "prices_as_of": (change_jobs.prices_as_of, changes.PRICES_AS_OF_SQL),
+    "insert_price_capture": (change_jobs.insert_price_capture, changes.INSERT_PRICE_CAPTURE_SQL),
 }
 
 
