@@ -194,3 +194,17 @@ def test_streams_equal_batch_across_restart(spark, data_dir):
     assert Counter(map(canon, guard.collect())) == Counter(map(canon, change_jobs.insert_stock_guard(spark, data_dir).collect()))
     late = spark.read.parquet(os.path.join(out_p, "late")).count()
     assert late > 0
+
+
+def test_fold_state_carries_across_arrow_batches(spark, data_root):
+    """Tiny Arrow batches split every product's rows across many batches of one partition."""
+    path = os.path.join(data_root, "sf0.001")
+    expected, _ = sequential_model(Model(spark, path))
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "7")
+    try:
+        got = {r.seq: tuple(r)[1:] for r in change_jobs.change_decisions(spark, path).collect()}
+    finally:
+        spark.conf.set(key, before)
+    assert got == expected
