@@ -208,3 +208,37 @@ def test_fold_state_carries_across_arrow_batches(spark, data_root):
     finally:
         spark.conf.set(key, before)
     assert got == expected
+
+
+def test_streaming_cascade_equals_one_batch_across_restart(spark, data_root):
+    from shopledger.streaming import maintenance
+
+    path = os.path.join(data_root, "sf0.001")
+    feeds = tempfile.mkdtemp(prefix="cascade-feeds-")
+    root = tempfile.mkdtemp(prefix="cascade-out-")
+    prices = pq.read_table(os.path.join(path, "price_updates.parquet"))
+    lines = pq.read_table(os.path.join(path, "line_changes.parquet"))
+    seqs = sorted(set(prices.column("seq").to_pylist()) | set(lines.column("seq").to_pylist()))
+    cuts = [seqs[0] - 1, seqs[len(seqs) // 3], seqs[2 * len(seqs) // 3], seqs[-1]]
+
+    def write_part(i: int) -> None:
+        import pyarrow.compute as pc
+
+        for name, table in (("price_updates", prices), ("line_changes", lines)):
+            s = table.column("seq")
+            part = table.filter(pc.and_(pc.greater(s, cuts[i]), pc.less_equal(s, cuts[i + 1])))
+            pq.write_table(part, os.path.join(feeds, f"{name}-{i:02d}.parquet"))
+
+    write_part(0)
+    write_part(1)
+    maintenance.stream_order_maintenance(spark, path, feeds, root, files_per_trigger=1).collect()
+    write_part(2)
+    got = maintenance.stream_order_maintenance(spark, path, feeds, root, files_per_trigger=1)
+    assert len(cascade.committed_batches(spark, root)) >= 4
+    streamed = {r.seq: tuple(r)[1:] for r in got.collect()}
+    batch = {r.seq: tuple(r)[1:] for r in change_jobs.change_batch_apply(spark, path).collect()}
+    assert streamed == batch
+    last = max(cascade.committed_batches(spark, root))
+    final = {r.product_id: r.qty_on_hand for r in cascade.read_state(spark, root, last).products.collect()}
+    single = {r.product_id: r.qty_on_hand for r in change_jobs.stock_after_changes(spark, path).collect()}
+    assert final == single
