@@ -116,3 +116,17 @@ def test_trends_running_total_is_cumulative(spark, sf001):
         total += r.revenue
         assert r.running_revenue == total
         assert r.change == (None if i == 0 else r.revenue - rows[i - 1].revenue)
+
+
+def test_mailing_label_file_holds_the_returned_rows(spark, sf001):
+    from shopledger.operators import reports
+
+    m = Model(spark, sf001)
+    labels = reports.mailing_labels(reports.customer_addresses(m.customers, m.cities))
+    path = os.path.join(tempfile.mkdtemp(prefix="labels-"), "labels")
+    sinks.export_delimited(labels, path)
+    back = sinks.read_delimited(spark, path, labels.columns).select(
+        F.col("customer_id").cast("long").alias("customer_id"), "customer_name", "address_info"
+    )
+    assert Counter(map(canon, back.collect())) == Counter(map(canon, labels.collect()))
+    assert any("\n" in (r.address_info or "") for r in labels.collect())
