@@ -181,28 +181,29 @@ def fold_input(
         "order_id", F.lit(True).alias("order_known")
     )
     line_state = order_lines.join(touched_keys, ["order_id", "product_id"], "left_semi").select(
-        "order_id", "product_id", F.col("quantity").alias("line_qty0"), F.col("unit_price").alias("line_price0")
+        "order_id", "product_id", F.col("quantity").alias("line_qty0"), fold.cents("unit_price").alias("line_cents0")
     )
     product_state = products.select(
         "product_id",
         F.lit(True).alias("product_known"),
         F.col("qty_on_hand").alias("start_stock"),
-        F.col("current_price").alias("start_price"),
+        fold.cents("current_price").alias("start_cents"),
     )
     line_rows = (
         lines.join(order_known, "order_id", "left")
         .join(line_state, ["order_id", "product_id"], "left")
         .select(
-            "product_id", "seq", "ts", F.lit("line").alias("kind"), "op", "order_id", "quantity",
-            fold.no_price().alias("new_price"),
+            "product_id", "seq", F.unix_micros("ts").alias("ts_us"), F.lit("line").alias("kind"), "op", "order_id",
+            "quantity", fold.no_cents().alias("new_cents"),
             F.coalesce("order_known", F.lit(False)).alias("order_known"),
-            "line_qty0", "line_price0",
+            "line_qty0", "line_cents0",
         )
     )
     price_rows = prices.select(
-        "product_id", "seq", "ts", F.lit("price").alias("kind"), F.lit(None).cast("string").alias("op"),
-        F.lit(None).cast("long").alias("order_id"), F.lit(None).cast("int").alias("quantity"), "new_price",
-        F.lit(False).alias("order_known"), F.lit(None).cast("int").alias("line_qty0"), fold.no_price().alias("line_price0"),
+        "product_id", "seq", F.unix_micros("ts").alias("ts_us"), F.lit("price").alias("kind"),
+        F.lit(None).cast("string").alias("op"), F.lit(None).cast("long").alias("order_id"),
+        F.lit(None).cast("int").alias("quantity"), fold.cents("new_price").alias("new_cents"),
+        F.lit(False).alias("order_known"), F.lit(None).cast("int").alias("line_qty0"), fold.no_cents().alias("line_cents0"),
     )
     rows = line_rows.unionByName(price_rows)
     return rows.join(product_state, "product_id", "left").withColumn(
@@ -229,14 +230,14 @@ def insert_stock_guard(lines: DataFrame, products: DataFrame) -> DataFrame:
     """The stock rule alone over the inserts, in seq order per product."""
     inserts = with_default_quantity(lines.filter(F.col("op") == "insert"))
     product_state = products.select(
-        "product_id", F.col("qty_on_hand").alias("start_stock"), F.col("current_price").alias("start_price"),
+        "product_id", F.col("qty_on_hand").alias("start_stock"), fold.cents("current_price").alias("start_cents"),
         F.lit(True).alias("product_known"),
     )
     rows = inserts.join(product_state, "product_id", "left").select(
-        "product_id", "seq", "ts", F.lit("line").alias("kind"), "op", "order_id", "quantity",
-        fold.no_price().alias("new_price"), F.lit(True).alias("order_known"),
-        F.coalesce("product_known", F.lit(False)).alias("product_known"), "start_stock", "start_price",
-        F.lit(None).cast("int").alias("line_qty0"), fold.no_price().alias("line_price0"),
+        "product_id", "seq", F.unix_micros("ts").alias("ts_us"), F.lit("line").alias("kind"), "op", "order_id", "quantity",
+        fold.no_cents().alias("new_cents"), F.lit(True).alias("order_known"),
+        F.coalesce("product_known", F.lit(False)).alias("product_known"), "start_stock", "start_cents",
+        F.lit(None).cast("int").alias("line_qty0"), fold.no_cents().alias("line_cents0"),
     )
     decided = fold.fold_changes(rows, inserts_only=True)
     return decided.select("seq", "product_id", "quantity", "status", "stock_after")

@@ -32,11 +32,13 @@ NO_SUCH_LINE = "no_such_line"
 LATE = "late"
 BAD_OP = "bad_op"
 
-# Columns the fold reads. `kind` is 'price' or 'line'; price rows only move the price in
-# force. The start_* and line_* columns carry the state before the batch.
+# Columns the fold reads, in this order. `kind` is 'price' or 'line'; price rows only move
+# the price in force. The start_* and line_* columns carry the state before the batch.
+# Prices travel as integer cents and times as epoch microseconds, so the Python loop
+# handles plain ints (exact, and far cheaper than Decimal and datetime objects).
 FOLD_INPUT = [
-    "product_id", "seq", "ts", "kind", "op", "order_id", "quantity", "new_price",
-    "order_known", "product_known", "start_stock", "start_price", "line_qty0", "line_price0",
+    "product_id", "seq", "ts_us", "kind", "op", "order_id", "quantity", "new_cents",
+    "order_known", "product_known", "start_stock", "start_cents", "line_qty0", "line_cents0",
 ]
 
 FOLD_OUTPUT = T.StructType([
@@ -52,49 +54,68 @@ FOLD_OUTPUT = T.StructType([
     T.StructField("ts", T.TimestampType(), True),
 ])
 
+_RAW_OUTPUT = T.StructType([
+    T.StructField("seq", T.LongType(), True),
+    T.StructField("op", T.StringType(), True),
+    T.StructField("order_id", T.LongType(), True),
+    T.StructField("product_id", T.LongType(), True),
+    T.StructField("quantity", T.IntegerType(), True),
+    T.StructField("status", T.StringType(), True),
+    T.StructField("old_quantity", T.IntegerType(), True),
+    T.StructField("stock_after", T.IntegerType(), True),
+    T.StructField("unit_cents", T.LongType(), True),
+    T.StructField("ts_us", T.LongType(), True),
+])
+
 _ARROW_OUT = pa.schema([
     ("seq", pa.int64()), ("op", pa.string()), ("order_id", pa.int64()), ("product_id", pa.int64()),
     ("quantity", pa.int32()), ("status", pa.string()), ("old_quantity", pa.int32()),
-    ("stock_after", pa.int32()), ("unit_price", pa.decimal128(6, 2)), ("ts", pa.timestamp("us", tz="UTC")),
+    ("stock_after", pa.int32()), ("unit_cents", pa.int64()), ("ts_us", pa.int64()),
 ])
 
 
-def decide_rows(rows: Iterator[dict], guard: str = "whole", inserts_only: bool = False) -> Iterator[dict]:
-    """Decide line changes given rows sorted by (product_id, seq).
+def decide_rows(rows: Iterator[tuple], guard: str = "whole", inserts_only: bool = False) -> Iterator[tuple]:
+    """Decide line changes given rows (fields in FOLD_INPUT order) sorted by (product_id, seq).
 
     Statuses, first match wins: no_such_line (update or delete of a missing line),
     insufficient_stock (insert above remaining stock; update whose whole new quantity is
     above it, or only its increase when guard='delta'; NULL stock passes), duplicate_key
     (insert of an existing line), orphan (insert naming an unknown order or product), else
     accepted. With `inserts_only`, only the stock rule applies, as for a pure insert feed.
+    Yields (seq, op, order_id, product_id, quantity, status, old_quantity, stock_after,
+    unit_cents, ts_us).
     """
     current = object()
     stock = price = None
     lines: dict = {}
-    for r in rows:
-        pid = r["product_id"]
+    whole = guard == "whole"
+    for (pid, seq, ts_us, kind, op, oid, q, new_cents, order_known, product_known,
+         start_stock, start_cents, line_qty0, line_cents0) in rows:
         if pid != current:
             current = pid
-            stock = r["start_stock"]
-            price = r["start_price"]
+            stock = start_stock
+            price = start_cents
             lines = {}
-        if r["kind"] == "price":
-            price = r["new_price"]
+        if kind == "price":
+            price = new_cents
             continue
-        op, oid, q = r["op"], r["order_id"], r["quantity"]
-        if oid not in lines:
-            lines[oid] = (r["line_qty0"], r["line_price0"]) if r["line_qty0"] is not None else None
-        line = None if inserts_only else lines[oid]
+        if inserts_only:
+            line = None
+        elif oid in lines:
+            line = lines[oid]
+        else:
+            line = (line_qty0, line_cents0) if line_qty0 is not None else None
+            lines[oid] = line
         old_q = line[0] if line is not None else None
-        unit = price if op == "insert" else (line[1] if line is not None else None)
         if op == "insert":
+            unit = price
             if stock is not None and q > stock:
                 status = INSUFFICIENT
             elif inserts_only:
                 status = ACCEPTED
             elif line is not None:
                 status = DUPLICATE
-            elif not (r["order_known"] and r["product_known"]):
+            elif not (order_known and product_known):
                 status = ORPHAN
             else:
                 status = ACCEPTED
@@ -104,9 +125,11 @@ def decide_rows(rows: Iterator[dict], guard: str = "whole", inserts_only: bool =
                 if not inserts_only:
                     lines[oid] = (q, unit)
         elif line is None:
+            unit = None
             status = NO_SUCH_LINE
         elif op == "update":
-            need = q if guard == "whole" else q - old_q
+            unit = line[1]
+            need = q if whole else q - old_q
             if stock is not None and need > stock:
                 status = INSUFFICIENT
             else:
@@ -115,34 +138,57 @@ def decide_rows(rows: Iterator[dict], guard: str = "whole", inserts_only: bool =
                     stock += old_q - q
                 lines[oid] = (q, unit)
         else:
+            unit = line[1]
             status = ACCEPTED
             if stock is not None:
                 stock += old_q
             lines[oid] = None
-        yield {
-            "seq": r["seq"], "op": op, "order_id": oid, "product_id": pid, "quantity": q,
-            "status": status, "old_quantity": old_q, "stock_after": stock, "unit_price": unit, "ts": r["ts"],
-        }
+        yield (seq, op, oid, pid, q, status, old_q, stock, unit, ts_us)
+
+
+def _pylist(col: pa.Array) -> list:
+    """A column as Python values; integers go through NumPy, exactly, with NULLs as None."""
+    if col.null_count == len(col):
+        return [None] * len(col)
+    if pa.types.is_integer(col.type) or pa.types.is_boolean(col.type):
+        if col.null_count == 0:
+            return col.to_numpy(zero_copy_only=False).tolist()
+        values = col.fill_null(False if pa.types.is_boolean(col.type) else 0).to_numpy(zero_copy_only=False).tolist()
+        nulls = col.is_null().to_numpy(zero_copy_only=False).tolist()
+        return [None if n else v for v, n in zip(values, nulls)]
+    return col.to_pylist()
 
 
 def _fold_batches(guard: str, inserts_only: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def rows():
             for b in batches:
-                yield from b.to_pylist()
+                yield from zip(*[_pylist(b.column(name)) for name in FOLD_INPUT])
 
-        out: list[dict] = []
+        out: list[tuple] = []
         for d in decide_rows(rows(), guard=guard, inserts_only=inserts_only):
             out.append(d)
             if len(out) >= 8192:
-                yield pa.RecordBatch.from_pylist(out, schema=_ARROW_OUT)
+                yield _to_batch(out)
                 out = []
         if out:
-            yield pa.RecordBatch.from_pylist(out, schema=_ARROW_OUT)
+            yield _to_batch(out)
 
     return run
 
 
+def _to_batch(rows: list[tuple]) -> pa.RecordBatch:
+    columns = list(zip(*rows))
+    return pa.RecordBatch.from_arrays(
+        [pa.array(col, type=field.type) for col, field in zip(columns, _ARROW_OUT)], schema=_ARROW_OUT
+    )
+
+
+def cents(c) -> F.Column:
+    """A decimal(6,2) price as exact integer cents."""
+    return (F.col(c) * 100).cast("long") if isinstance(c, str) else (c * 100).cast("long")
+
+
 def fold_changes(fold_input: DataFrame, guard: str = "whole", inserts_only: bool = False) -> DataFrame:
     """Run the fold over `fold_input` (columns FOLD_INPUT), distributed by product.
 
@@ -150,8 +196,17 @@ def fold_changes(fold_input: DataFrame, guard: str = "whole", inserts_only: bool
     whole-group collection anywhere.
     """
     ordered = fold_input.select(*FOLD_INPUT).repartition("product_id").sortWithinPartitions("product_id", "seq")
-    return ordered.mapInArrow(_fold_batches(guard, inserts_only), FOLD_OUTPUT)
+    raw = ordered.mapInArrow(_fold_batches(guard, inserts_only), _RAW_OUTPUT)
+    return raw.select(
+        "seq", "op", "order_id", "product_id", "quantity", "status", "old_quantity", "stock_after",
+        (F.col("unit_cents").cast("decimal(20,0)") / 100).cast("decimal(6,2)").alias("unit_price"),
+        F.timestamp_micros("ts_us").alias("ts"),
+    )
 
 
 def no_price() -> F.Column:
     return F.lit(None).cast("decimal(6,2)")
+
+
+def no_cents() -> F.Column:
+    return F.lit(None).cast("long")

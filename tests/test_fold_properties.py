@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-from decimal import Decimal
-
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from shopledger.operators.fold import decide_rows
+from shopledger.operators.fold import FOLD_INPUT, decide_rows
 
 PRODUCTS = [1, 2, 3]
 ORDERS = [10, 11, 12]
@@ -32,7 +30,7 @@ changes_strategy = st.lists(
 )
 def test_fold_equals_global_model(stocks, loaded, feed, guard):
     stock0 = dict(zip(PRODUCTS, stocks))
-    price0 = {p: Decimal(p) for p in PRODUCTS}
+    price0 = {p: 100 * p for p in PRODUCTS}
     seqs = list(range(1, len(feed) + 1))
 
     # The global model: one dict of lines, one of stock and one of prices, in seq order.
@@ -41,7 +39,7 @@ def test_fold_equals_global_model(stocks, loaded, feed, guard):
     for seq, (op, oid, pid, q) in zip(seqs, feed):
         if op == "price":
             if pid in price:
-                price[pid] = None if q is None else Decimal(q)
+                price[pid] = None if q is None else 100 * q
             continue
         qty = q if op == "delete" else (1 if q is None else q)
         line = lines.get((oid, pid))
@@ -78,16 +76,16 @@ def test_fold_equals_global_model(stocks, loaded, feed, guard):
     for seq, (op, oid, pid, q) in zip(seqs, feed):
         if op == "price" and pid not in PRODUCTS:
             continue
-        rows.append({
-            "product_id": pid, "seq": seq, "ts": None, "kind": "price" if op == "price" else "line",
+        row = {
+            "product_id": pid, "seq": seq, "ts_us": seq * 1000, "kind": "price" if op == "price" else "line",
             "op": None if op == "price" else op, "order_id": None if op == "price" else oid,
             "quantity": None if op == "price" else (q if op == "delete" else (1 if q is None else q)),
-            "new_price": (None if q is None else Decimal(q)) if op == "price" else None,
+            "new_cents": (None if q is None else 100 * q) if op == "price" else None,
             "order_known": oid in ORDERS, "product_known": pid in PRODUCTS,
-            "start_stock": stock0.get(pid), "start_price": price0.get(pid),
-            "line_qty0": loaded.get((oid, pid)), "line_price0": price0.get(pid) if (oid, pid) in loaded else None,
-        })
-    rows.sort(key=lambda r: (r["product_id"], r["seq"]))
-    got = {d["seq"]: (d["status"], d["old_quantity"], d["stock_after"], d["unit_price"], d["quantity"])
-           for d in decide_rows(iter(rows), guard=guard)}
+            "start_stock": stock0.get(pid), "start_cents": price0.get(pid),
+            "line_qty0": loaded.get((oid, pid)), "line_cents0": price0.get(pid) if (oid, pid) in loaded else None,
+        }
+        rows.append(tuple(row[c] for c in FOLD_INPUT))
+    rows.sort(key=lambda r: (r[0], r[1]))
+    got = {d[0]: (d[5], d[6], d[7], d[8], d[4]) for d in decide_rows(iter(rows), guard=guard)}
     assert got == expected
