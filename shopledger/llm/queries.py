@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopledger.llm import bpe_tree, divergence, order_minhash, suffix_dedup
+from shopledger.llm import bpe_tree, divergence, mixing, order_minhash, private_data, suffix_dedup, url_filter, vector_tree, warc, wavelet
+from shopledger.session import run_dir
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -49,3 +50,46 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The class of near duplicates of every document, named by the smallest id in it."""
     docs = table(spark, data_dir, "documents").select("doc_id", "text")
     return order_minhash.near_duplicates(docs).select(F.col("id").alias("doc_id"), "class_id")
+
+
+def private_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts and places of personal data in every document."""
+    found = private_data.find(table(spark, data_dir, "documents").select("doc_id", "text"))
+    count = lambda kind: F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select(
+        F.col("id").alias("doc_id"),
+        *map(count, private_data.PATTERNS),
+        F.sha2(private_data.listed(F.col("base")), 256).alias("base_sha256"),
+        private_data.listed(F.concat("base", "extra")).alias("spans"),
+    )
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words that a mix by source weights takes from every document."""
+    taken = mixing.copies(table(spark, data_dir, "documents").select("doc_id", "text", "source"))
+    return taken.select(F.col("id").alias("doc_id"), "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes the token ids of all documents as searchable files, and lists what these hold."""
+    path = run_dir(spark, "token-files")
+    wavelet.write(table(spark, data_dir, "documents"), path, tokenizer_file("byte_bpe_50k.tiktoken"), end_token=2)
+    return wavelet.read(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def page_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes all pages as WARC archives and lists the records found in them."""
+    path = run_dir(spark, "page-archive")
+    warc.write(table(spark, data_dir, "pages"), path)
+    return warc.read(spark, path).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest vectors to every fiftieth one."""
+    return vector_tree.nearest(table(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Host, path, matching rule and verdict of every page's URL."""
+    judged = url_filter.judge(table(spark, data_dir, "pages").select("page_id", "url", "html"))
+    return judged.select("page_id", "filter.*")
