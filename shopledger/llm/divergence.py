@@ -120,7 +120,8 @@ def measures(text: Column, repeats: bool = True) -> Column:
         return pa.array(rows, type=kind)
 
     kind = ", ".join(f"{n} long" for n in _COUNTS) + ", classes array<long>, common array<array<long>>"
-    return F.arrow_udf(run, kind)(text)
+    # Declared so that a filter on the result isn't moved below it, which would measure twice.
+    return F.arrow_udf(run, kind).asNondeterministic()(text)
 
 
 def base_failed(m: Column) -> Column:
