@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,3 +23,8 @@ def fresh(df: DataFrame, name: str) -> str:
 def word_count(text: Column) -> Column:
     """Number of words of a text; 0 for a null."""
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """`body(value)`, with `value` computed once, also where `body` uses it for each element of an array."""
+    return F.transform(F.array(value), body)[0]

@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopledger.llm.columns import fresh, word_count
+from shopledger.llm.columns import fresh, let, word_count
 from shopledger.session import run_dir
 
 WEIGHTS = (5, 2, 1)
@@ -29,11 +29,6 @@ MOST = 3
 GROUP = 200
 
 
-def _let(value: Column, body) -> Column:
-    """`body(value)`, with `value` computed once."""
-    return F.transform(F.array(value), body)[0]
-
-
 def targets(sources: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int = MOST) -> DataFrame:
     """`sources` (source, source_size, n_docs; one row each) with target, in words.
 
@@ -75,7 +70,7 @@ def _meet(units: Column, level: int) -> Column:
 
         def odds(m: Column) -> Column:
             rise, fall = F.least(m["x_room"], m["y_has"]), F.least(m["x_has"], m["y_room"])
-            return _let(m.withField("up", (_chance(y["key"], level) * (rise + fall) < fall) | (rise + fall == 0)), move)
+            return let(m.withField("up", (_chance(y["key"], level) * (rise + fall) < fall) | (rise + fall == 0)), move)
 
         x = state["rest"]
         amounts = F.struct(
@@ -84,7 +79,7 @@ def _meet(units: Column, level: int) -> Column:
             (y["size"] * (1 - y["part"])).alias("y_room"),
             (y["size"] * y["part"]).alias("y_has"),
         )
-        return _let(amounts, odds)
+        return let(amounts, odds)
 
     start = F.struct(units[0].alias("rest"), F.filter(units, lambda _: F.lit(False)).alias("done"))
     return F.aggregate(F.slice(units, 2, F.greatest(F.size(units) - 1, F.lit(0))), start, step)

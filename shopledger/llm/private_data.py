@@ -21,7 +21,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopledger.llm.columns import fresh
+from shopledger.llm.columns import fresh, let
 from shopledger.session import run_dir
 
 # Possessive forms and \G (the end of the last match) keep the search linear in long runs of characters;
@@ -50,25 +50,36 @@ def running(values: Column, combine: Callable[[Column, Column], Column], kind: s
         return F.aggregate(xs, F.array().cast(f"array<{kind}>"), grow)
 
     stretch = 128
-    count = F.ceil(F.size(values) / stretch).cast("int")
-    parts = F.transform(F.sequence(F.lit(0), count - 1), lambda k: fold(F.slice(values, k * stretch + 1, stretch)))
-    ends = fold(F.transform(parts, lambda p: F.element_at(p, -1)))
-    joined = F.transform(parts, lambda p, k: F.when(k == 0, p).otherwise(F.transform(p, lambda x: combine(F.get(ends, k - 1), x))))
-    return F.when(F.size(values) > 0, F.flatten(joined)).otherwise(F.array().cast(f"array<{kind}>"))
+    none = F.array().cast(f"array<{kind}>")
+
+    def stretches(xs: Column) -> Column:
+        count = F.ceil(F.size(xs) / stretch).cast("int")
+        return F.transform(F.sequence(F.lit(0), count - 1), lambda k: fold(F.slice(xs, k * stretch + 1, stretch)))
+
+    def join(parts: Column) -> Column:
+        ends = fold(F.transform(parts, lambda p: F.element_at(p, -1)))
+        return let(ends, lambda e: F.flatten(F.transform(parts, lambda p, k: F.when(k == 0, p).otherwise(F.transform(p, lambda x: combine(F.get(e, k - 1), x))))))
+
+    return let(values, lambda xs: F.when(F.size(xs) > 0, let(stretches(xs), join)).otherwise(none))
 
 
 def _matches(text: Column, pattern: str, kind: str) -> Column:
     """Spans of all matches, leftmost and not overlapping, each with the word in front of it."""
-    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    gaps = F.split(text, pattern, -1)
-    steps = F.zip_with(found, F.slice(gaps, 1, F.greatest(F.size(gaps) - 1, F.lit(0))), lambda f, g: F.struct(f.alias("f"), g.alias("g")))
-    ends = running(F.transform(steps, lambda s: F.length(s["f"]) + F.length(s["g"])), lambda a, b: a + b)
+
+    def spans(steps: Column) -> Column:
+        ends = running(F.transform(steps, lambda s: F.length(s["f"]) + F.length(s["g"])), lambda a, b: a + b)
+        return F.zip_with(steps, ends, span)
 
     def span(s: Column, end: Column) -> Column:
         word = F.regexp_extract(F.lower(F.right(s["g"], F.lit(48))), r"(\p{L}+)\P{L}*$", 1)
         return F.struct(F.lit(kind).alias("kind"), (end - F.length(s["f"])).alias("start"), end.alias("end"), s["f"].alias("value"), word.alias("word"))
 
-    return F.when(F.size(found) > 0, F.zip_with(steps, ends, span)).otherwise(F.array().cast(SPAN))
+    def steps(found: Column) -> Column:
+        # The text in front of each match; what follows the last one is left out.
+        gaps = F.slice(F.split(text, pattern, -1), F.lit(1), F.size(found))
+        return F.when(F.size(found) > 0, let(F.zip_with(found, gaps, lambda f, g: F.struct(f.alias("f"), g.alias("g"))), spans)).otherwise(F.array().cast(SPAN))
+
+    return let(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), steps)
 
 
 def _digits(value: Column) -> Column:
@@ -161,14 +172,18 @@ def listed(spans: Column) -> Column:
 def masked(text: Column, spans: Column) -> Column:
     """`text` with every span replaced by its kind in brackets; spans that overlap are joined."""
     places = F.array_sort(F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
-    reach = running(F.transform(places, lambda s: s["end"]), lambda a, b: F.greatest(a, b))
 
-    def piece(s: Column, k: Column) -> Column:
-        before = F.coalesce(F.get(reach, k - 1), F.lit(0))
-        return F.when(s["start"] >= before, F.concat(F.substr(text, before + 1, s["start"] - before), F.lit("["), F.upper(s["kind"]), F.lit("]"))).otherwise("")
+    def cover(places: Column) -> Column:
+        return let(running(F.transform(places, lambda s: s["end"]), lambda a, b: F.greatest(a, b)), lambda reach: replace(places, reach))
+
+    def replace(places: Column, reach: Column) -> Column:
+        def piece(s: Column, k: Column) -> Column:
+            before = F.when(k == 0, 0).otherwise(F.get(reach, k - 1))
+            return F.when(s["start"] >= before, F.concat(F.substr(text, before + 1, s["start"] - before), F.lit("["), F.upper(s["kind"]), F.lit("]"))).otherwise("")
+
+        return F.concat(F.array_join(F.transform(places, piece), ""), F.substr(text, F.element_at(reach, -1) + 1))
 
-    rest = F.substr(text, F.element_at(reach, -1) + 1)
-    return F.when(F.size(spans) > 0, F.concat(F.array_join(F.transform(places, piece), ""), rest)).otherwise(text)
+    return F.when(F.size(spans) > 0, let(places, cover)).otherwise(text)
 
 
 def redact(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:

@@ -30,7 +30,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopledger.llm.columns import fresh
@@ -118,6 +118,15 @@ def _ship(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                         out.append((best, None))
                     else:
                         out.append((row, None if row[:2] > best[:2] else passage))
+        # Settled segments that follow each other in a document travel as one run.
+        settled: list[tuple] = []
+        for row, _ in sorted((x for x in out if x[1] is None), key=lambda x: (x[0][0], x[0][2], x[0][1])):
+            last = settled[-1] if settled else None
+            if last and (last[0], last[2]) == (row[0], row[2]) and row[1] <= last[3] + 1:
+                settled[-1] = (*last[:3], max(last[3], row[3]), last[4])
+            else:
+                settled.append(row)
+        out = [(row, None) for row in settled] + [x for x in out if x[1] is not None]
         out += [(row, passage) for passage, row in rows.items()]
         if out:
             yield pa.RecordBatch.from_pydict(
@@ -180,15 +189,14 @@ def repeated_runs(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", l
     spark = docs.sparkSession
     docs = docs.select(F.coalesce(F.col(doc_id).cast("long"), F.lit(int(LAST))).alias("id"), F.col(text).alias("text"))
     cut = docs.mapInArrow(_cut, "deal long, key long, id long, number int, sure boolean")
-    from pyspark.sql import Window
-
     uses = F.count(F.lit(1)).over(Window.partitionBy("deal"))
     path = run_dir(spark, "repeated-keys")
     cut.withColumn("uses", uses).where("(sure or uses > 1) and number is not null").select("key", "id", "number").write.parquet(path)
     found = spark.read.parquet(path)
     parts = max(1, found.count() // PART_SEGMENTS)
-    crowded = found.groupBy("key").count().where(F.col("count") > limit).select("key", F.lit(True).alias("crowded"))
-    chosen = found.join(crowded, "key", "left").groupBy("id").agg(F.collect_list(F.struct("number", F.coalesce("crowded", F.lit(False)).alias("crowded"))).alias("chosen"))
+    # Written first, so that Spark knows how small it is and doesn't deal out all keys anew for it.
+    found.groupBy("key").count().where(F.col("count") > limit).select("key", F.lit(True).alias("crowded")).write.parquet(f"{path}-crowded")
+    chosen = found.join(spark.read.parquet(f"{path}-crowded"), "key", "left").groupBy("id").agg(F.collect_list(F.struct("number", F.coalesce("crowded", F.lit(False)).alias("crowded"))).alias("chosen"))
     shipped = docs.join(chosen, "id").withColumn("digest", F.xxhash64("text")).mapInArrow(
         _ship, "deal long, id long, digest long, first int, last int, passage binary"
     )
