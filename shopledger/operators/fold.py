@@ -2,11 +2,13 @@
 
 A change's fate depends on every earlier decision for the same product: a rejected insert
 uses no stock, so acceptance cannot be computed by a running sum. Products are independent,
-so the work is distributed by product: rows are hash-partitioned on product_id, sorted by
-(product_id, seq) inside each partition (an external, spilling sort), and folded by
-`mapInArrow`, which streams Arrow batches through one generator per partition. The state is
-one product's stock, price in force and the lines it touched, so even a product holding a
-third of all changes is processed in bounded batches instead of one collected group.
+so the work is distributed by product: a window numbers each product's rows in seq order,
+which brings them together, sorted, in one partition (an external, spilling sort), and
+`mapInArrow` folds them, streaming Arrow batches through one generator per partition. The
+numbers also keep a product whole: Spark can't split its partition below a window, and the
+fold fails if a product doesn't start at 1. The state is one product's stock, price in force
+and the lines with changes still to come, so even a product holding a third of all changes is
+processed in bounded batches instead of one collected group.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -40,6 +42,9 @@ FOLD_INPUT = [
     "product_id", "seq", "ts_us", "kind", "op", "order_id", "quantity", "new_cents",
     "order_known", "product_known", "start_stock", "start_cents", "line_qty0", "line_cents0",
 ]
+# Computed by the fold itself: the row's number within its product, and whether a later row
+# changes the same line.
+PLACING = ["place", "more"]
 
 FOLD_OUTPUT = T.StructType([
     T.StructField("seq", T.LongType(), True),
@@ -75,7 +80,7 @@ _ARROW_OUT = pa.schema([
 
 
 def decide_rows(rows: Iterator[tuple], guard: str = "whole", inserts_only: bool = False) -> Iterator[tuple]:
-    """Decide line changes given rows (fields in FOLD_INPUT order) sorted by (product_id, seq).
+    """Decide line changes given rows (fields in FOLD_INPUT and PLACING order) sorted by (product_id, seq).
 
     Statuses, first match wins: no_such_line (update or delete of a missing line),
     insufficient_stock (insert above remaining stock; update whose whole new quantity is
@@ -90,8 +95,10 @@ def decide_rows(rows: Iterator[tuple], guard: str = "whole", inserts_only: bool
     lines: dict = {}
     whole = guard == "whole"
     for (pid, seq, ts_us, kind, op, oid, q, new_cents, order_known, product_known,
-         start_stock, start_cents, line_qty0, line_cents0) in rows:
+         start_stock, start_cents, line_qty0, line_cents0, place, more) in rows:
         if pid != current:
+            if place != 1:
+                raise ValueError(f"changes of product {pid} are spread over partitions")
             current = pid
             stock = start_stock
             price = start_cents
@@ -143,6 +150,8 @@ def decide_rows(rows: Iterator[tuple], guard: str = "whole", inserts_only: bool
             if stock is not None:
                 stock += old_q
             lines[oid] = None
+        if not more:
+            lines.pop(oid, None)
         yield (seq, op, oid, pid, q, status, old_q, stock, unit, ts_us)
 
 
@@ -163,7 +172,7 @@ def _fold_batches(guard: str, inserts_only: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def rows():
             for b in batches:
-                yield from zip(*[_pylist(b.column(name)) for name in FOLD_INPUT])
+                yield from zip(*[_pylist(b.column(name)) for name in FOLD_INPUT + PLACING])
 
         out: list[tuple] = []
         for d in decide_rows(rows(), guard=guard, inserts_only=inserts_only):
@@ -192,10 +201,14 @@ def cents(c) -> F.Column:
 def fold_changes(fold_input: DataFrame, guard: str = "whole", inserts_only: bool = False) -> DataFrame:
     """Run the fold over `fold_input` (columns FOLD_INPUT), distributed by product.
 
-    One shuffle on product_id, then a within-partition sort on (product_id, seq); no
-    whole-group collection anywhere.
+    One shuffle on product_id serves both windows; no whole-group collection anywhere.
     """
-    ordered = fold_input.select(*FOLD_INPUT).repartition("product_id").sortWithinPartitions("product_id", "seq")
+    rows = fold_input.select(*FOLD_INPUT)
+    later = F.lead("seq").over(Window.partitionBy("product_id", "order_id").orderBy("seq"))
+    more = F.lit(False) if inserts_only else later.isNotNull()
+    place = F.row_number().over(Window.partitionBy("product_id").orderBy("seq"))
+    placed = rows.repartition("product_id").withColumn("more", more).withColumn("place", place)
+    ordered = placed.sortWithinPartitions("product_id", "seq")  # Spark may compute the windows in either order
     raw = ordered.mapInArrow(_fold_batches(guard, inserts_only), _RAW_OUTPUT)
     return raw.select(
         "seq", "op", "order_id", "product_id", "quantity", "status", "old_quantity", "stock_after",

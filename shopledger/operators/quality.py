@@ -59,7 +59,7 @@ def key_violations(
     )
     z = F.trim(F.col("zip"))
     header = ~z.rlike(r"^[0-9]*$") & z.isNotNull() & (z != "")
-    tax_rows = raw_tax.filter(~header).select(
+    tax_rows = raw_tax.filter(~F.coalesce(header, F.lit(False))).select(
         F.when(z.rlike(r"^[0-9]{1,5}$") & (z.try_cast("int") > 0), F.lpad(z, 5, "0")).otherwise(F.col("zip")).alias("zip"),
         parse_rate("combined_rate").alias("rate"),
     )
@@ -165,7 +165,7 @@ def domain_violations(
     zero_date = bd.rlike(r"^0{1,2}/0{1,2}/0{4}$")
     cust = _checks("raw_customers", raw_customers, [
         ("customer_id", F.col("customer_id"), present("customer_id") & short_id("customer_id").isNull(), "not an id"),
-        too_long("first_name", 32), too_long("last_name", 32), too_long("city", 32), too_long("state", 2),
+        too_long("first_name", 32), too_long("last_name", 32), too_long("city", 32), too_long("state", 4),
         too_long("address1", 128), too_long("address2", 128), too_long("email", 128),
         ("zip", F.col("zip"), present("zip") & zip5("zip").isNull(), "not a zip"),
         ("birthdate", F.col("birthdate"), present("birthdate") & ~zero_date & parse_mdy("birthdate").isNull(),
@@ -196,9 +196,9 @@ def domain_violations(
     ])
     z = F.trim(F.col("zip"))
     header = ~z.rlike(r"^[0-9]*$") & present("zip") & ~F.trim(F.col("combined_rate")).rlike(r"^[0-9.eE+-]+$")
-    tax = _checks("tax_rates", raw_tax.filter(~header), [
+    tax = _checks("tax_rates", raw_tax.filter(~F.coalesce(header, F.lit(False))), [
         ("zip", F.col("zip"), present("zip") & ~(z.rlike(r"^[0-9]{1,5}$") & (z.try_cast("int") > 0)), "not a zip"),
-        too_long("state", 2), too_long("region_name", 10),
+        too_long("state", 5), too_long("region_name", 10),
         ("combined_rate", F.col("combined_rate"), present("combined_rate") & parse_rate("combined_rate").isNull(), "unparseable rate"),
     ])
     return reduce(DataFrame.unionByName, [cust, prod, ords, lines, tax])

@@ -16,6 +16,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    p, fs = _path(spark, path)
+    return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file (overwriting one left by an earlier attempt)."""
     p, fs = _path(spark, path)

@@ -12,6 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from shopledger import schemas
+from shopledger.sinks import fs
 
 
 def _is_csv(path: str) -> bool:
@@ -22,7 +23,7 @@ def _is_csv(path: str) -> bool:
 def load_staging_csv(spark: SparkSession, path: str, feed: str) -> DataFrame:
     """A comma-separated, double-quoted raw feed with a header line, as all-string columns.
 
-    `""` inside quotes is an embedded quote. Columns bind by position, never by header name.
+    `""` inside quotes is an embedded quote, and `\\N` stands for NULL. Columns bind by position, never by header name.
     """
     schema = schemas.RAW_FEEDS[feed]
     return (
@@ -30,6 +31,7 @@ def load_staging_csv(spark: SparkSession, path: str, feed: str) -> DataFrame:
         .option("header", True)
         .option("quote", '"')
         .option("escape", '"')
+        .option("nullValue", r"\N")
         .option("mode", "PERMISSIVE")
         .option("enforceSchema", True)
         .csv(path)
@@ -42,6 +44,7 @@ def load_tax_csv(spark: SparkSession, path: str) -> DataFrame:
         spark.read.schema(schemas.RAW_TAX_RATES)
         .option("header", True)
         .option("quote", "\u0000")
+        .option("nullValue", r"\N")
         .option("enforceSchema", True)
         .csv(path)
     )
@@ -72,7 +75,7 @@ class Feeds:
     def path(self, name: str) -> str:
         for ext in (".parquet", ".csv"):
             p = os.path.join(self.data_dir, name + ext)
-            if os.path.exists(p):
+            if fs.exists(self.spark, p):
                 return p
         return os.path.join(self.data_dir, name + ".parquet")
 

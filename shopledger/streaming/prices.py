@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from shopledger.plans.model import Model
-from shopledger.streaming.sources import DEFAULT_FILES_PER_TRIGGER, run_available, stream_feed, write_batch
+from shopledger.streaming.sources import run_available, stream_feed, write_batch
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -58,7 +58,7 @@ def price_history_stream(updates: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def stream_price_history(
-    spark: SparkSession, data_dir: str, feed_dir: str, out_dir: str, files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER
+    spark: SparkSession, data_dir: str, feed_dir: str, out_dir: str, files_per_trigger: int | None = None
 ) -> DataFrame:
     """Run the stream over `feed_dir` to completion and return the history written so far."""
     model = Model(spark, data_dir)

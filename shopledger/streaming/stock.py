@@ -21,7 +21,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from shopledger.operators import changes
 from shopledger.operators.fold import ACCEPTED, INSUFFICIENT, LATE
 from shopledger.plans.model import Model
-from shopledger.streaming.sources import DEFAULT_FILES_PER_TRIGGER, run_available, stream_feed, write_batch
+from shopledger.streaming.sources import run_available, stream_feed, write_batch
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -69,7 +69,7 @@ def stock_guard_stream(line_changes: DataFrame, products: DataFrame) -> DataFram
 
 
 def stream_stock_guard(
-    spark: SparkSession, data_dir: str, feed_dir: str, out_dir: str, files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER
+    spark: SparkSession, data_dir: str, feed_dir: str, out_dir: str, files_per_trigger: int | None = None
 ) -> DataFrame:
     """Run the guard over the stream to completion; returns the applied decisions (late rows apart)."""
     model = Model(spark, data_dir)

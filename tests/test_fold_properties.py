@@ -87,5 +87,8 @@ def test_fold_equals_global_model(stocks, loaded, feed, guard):
         }
         rows.append(tuple(row[c] for c in FOLD_INPUT))
     rows.sort(key=lambda r: (r[0], r[1]))
+    line = [(r[0], r[FOLD_INPUT.index("order_id")]) for r in rows]
+    place = [1 + sum(r[0] == rows[i][0] for r in rows[:i]) for i in range(len(rows))]
+    rows = [(*r, place[i], line[i] in line[i + 1 :]) for i, r in enumerate(rows)]
     got = {d[0]: (d[5], d[6], d[7], d[8], d[4]) for d in decide_rows(iter(rows), guard=guard)}
     assert got == expected
