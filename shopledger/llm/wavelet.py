@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopledger.llm.bpe_tree import encoder
+from shopledger.session import run_dir
 
 MAGIC = b"WVM1"
 PLANES = 16
@@ -199,7 +200,10 @@ def read(spark: SparkSession, path: str) -> DataFrame:
     # One row a shard: the tokens before it are a sum over the shards' heads.
     sizes = files.select("file", F.substring("content", 1, HEAD_BYTES).alias("head")).mapInArrow(heads, "file string, n long")
     before = F.sum("n").over(Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1))
-    offsets = sizes.select("file", F.coalesce(before, F.lit(0)).alias("before"))
+    # Written first, so that its size is known and a small table goes to the tokens, not the tokens to it.
+    heads_path = run_dir(spark, "token-file-starts")
+    sizes.select("file", F.coalesce(before, F.lit(0)).alias("before")).write.parquet(heads_path)
+    offsets = spark.read.parquet(heads_path)
     rows = files.mapInArrow(run, "file string, doc_id long, at long, n_tokens long, ids binary")
     return rows.join(offsets, "file").select("doc_id", (F.col("before") + F.col("at")).alias("start"), "n_tokens", "ids")
 
