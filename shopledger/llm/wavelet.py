@@ -10,7 +10,7 @@ follow (18 u64), then zstd blocks: document ids (i64; the least value stands for
 and 16 bit planes. What follows is ignored.
 
 Defined results: a null or empty text holds only the end token. Documents are in ascending order of id,
-nulls last; repeated ids keep their order by text. An empty table writes no shard.
+nulls last; rows of equal id are in order of their texts' digests. An empty table writes no shard.
 """
 
 from __future__ import annotations
@@ -165,7 +165,8 @@ def write(docs: DataFrame, path: str, ranks_path: str, end_token: int, doc_id: s
         if ids:
             yield pa.RecordBatch.from_pydict({"data": pa.array([build(np.concatenate(tokens), np.concatenate(ids), np.concatenate(ends[1:]))], pa.binary())})
 
-    order = [F.col("id").asc_nulls_last(), F.col("text").asc_nulls_first()]
+    # Spark samples what it ranges by, so that is a digest of the text and not the text itself.
+    order = [F.col("id").asc_nulls_last(), F.xxhash64("text").asc()]
     files = rows.repartitionByRange(shards, *order).sortWithinPartitions(*order).mapInArrow(run, "data binary")
     files.select(F.col("data").cast("string").alias("value")).write.text(path)
 
