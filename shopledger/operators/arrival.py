@@ -50,11 +50,12 @@ def first_occurrences(rows: DataFrame) -> DataFrame:
 def late_rows(price_rows: DataFrame, line_rows: DataFrame) -> DataFrame:
     """Rows that arrived after a higher-seq change of the same product, from either feed.
 
-    Both inputs carry seq, product_id, `_file` and `_pos`. Returns feed, seq, product_id
-    and max_seen_seq, the highest seq of that product that had arrived before the row.
+    Both inputs carry seq, product_id and the columns of `high_water_mark`, taken over all rows
+    of the feed before any were filtered. Returns feed, seq, product_id and max_seen_seq, the
+    highest seq of that product that had arrived before the row.
     """
     def prep(df: DataFrame, feed: str, rank: int) -> DataFrame:
-        marked = first_occurrences(high_water_mark(df.select("seq", "product_id", "_file", "_pos")))
+        marked = first_occurrences(df)
         return marked.select(
             F.lit(feed).alias("feed"), F.lit(rank).alias("_feed_no"), "seq", "product_id", "_hwm", "_file_no", "_pos"
         )

@@ -59,14 +59,15 @@ class SinglePass:
 
 
 def change_feed_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Collapse replays and flag unusable change rows; writes the quarantined rows."""
+    """Collapse replays and flag unusable change rows, which are written whole, with their reason, beside the result."""
     m = Model(spark, data_dir)
     v = changes.change_feed_validation(m.price_updates, m.line_changes, m.products)
-    out = materialize(spark, v, os.path.join(run_dir(spark, "change_feed_validation"), "validation"))
-    out.filter(F.col("status") != "valid").write.mode("overwrite").parquet(
-        os.path.join(run_dir(spark, "change_feed_validation"), "quarantine")
-    )
-    return out
+    root = run_dir(spark, "change_feed_validation")
+    prices = changes.validate_price_updates(m.price_updates, m.products).withColumn("feed", F.lit("price"))
+    lines = changes.validate_line_changes(m.line_changes).withColumn("feed", F.lit("line"))
+    rejected = prices.unionByName(lines, allowMissingColumns=True).filter(F.col("status") != "valid")
+    rejected.write.parquet(os.path.join(root, "quarantine"))
+    return materialize(spark, v, os.path.join(root, "validation"))
 
 
 def price_history_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -200,8 +201,8 @@ def batched_change_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Change rows that arrived after a later change of the same product."""
     m = Model(spark, data_dir)
-    prices = arrival.stored_order(m.price_updates)
-    lines = arrival.stored_order(m.line_changes)
+    prices = arrival.high_water_mark(arrival.stored_order(m.price_updates).select("seq", "product_id", "_file", "_pos"))
+    lines = arrival.high_water_mark(arrival.stored_order(m.line_changes).select("seq", "product_id", "op", "_file", "_pos"))
     known = m.products.select("product_id")
     valid_p = prices.join(known, "product_id", "left_semi")
     valid_l = lines.filter(changes.normalised_op().isin(*changes.OPS))

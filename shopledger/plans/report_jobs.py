@@ -43,15 +43,21 @@ def product_document_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return export_product_documents(spark, data_dir, os.path.join(run_dir(spark, "product_document_export"), "docs"))
 
 
-def orders_of_customer_from_documents(spark: SparkSession, data_dir: str, customer_id: int = 100000) -> DataFrame:
-    """One customer's orders read back from the exported customer documents."""
-    docs = customer_document_export(spark, data_dir)
+def _customer_documents(spark: SparkSession, data_dir: str, docs_dir: str | None) -> DataFrame:
+    if docs_dir is None:
+        return customer_document_export(spark, data_dir)
+    return sinks.read_documents(spark, docs_dir, schemas.CUSTOMER_DOCUMENT)
+
+
+def orders_of_customer_from_documents(spark: SparkSession, data_dir: str, customer_id: int = 100000, docs_dir: str | None = None) -> DataFrame:
+    """One customer's orders read back from the customer documents in `docs_dir`, or from a new export."""
+    docs = _customer_documents(spark, data_dir, docs_dir)
     return documents.orders_of_customer(docs, customer_id)
 
 
-def products_in_city_from_documents(spark: SparkSession, data_dir: str, city: str = "Port Averly") -> DataFrame:
-    """Distinct products bought in one city, read from the exported customer documents."""
-    docs = customer_document_export(spark, data_dir)
+def products_in_city_from_documents(spark: SparkSession, data_dir: str, city: str = "Port Averly", docs_dir: str | None = None) -> DataFrame:
+    """Distinct products bought in one city, read from the customer documents in `docs_dir`, or from a new export."""
+    docs = _customer_documents(spark, data_dir, docs_dir)
     return documents.products_in_city(docs, city)
 
 
@@ -65,8 +71,9 @@ def products_with_buyers_from_documents(spark: SparkSession, data_dir: str) -> D
 
 def stored_reports_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild both stored report copies, register them and the four report views for SQL."""
-    m = Model(spark, data_dir)
     out = run_dir(spark, "stored_reports_refresh")
+    # Both reports and the views read the written tables, so the raw feeds are cleaned once.
+    m = Model(spark, data_dir).persist_to(os.path.join(out, "loaded"), ["customers", "cities", "products", "orders", "line_totals"])
     pb = sinks.materialize(
         spark, reports.product_buyers(m.products, m.order_lines, m.orders, m.customers), os.path.join(out, "product_buyers")
     )
