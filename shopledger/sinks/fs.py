@@ -22,9 +22,9 @@ def is_folder(spark: SparkSession, path: str) -> bool:
 
 
 def touch(spark: SparkSession, path: str) -> None:
-    """Create an empty marker file (overwriting one left by an earlier attempt)."""
+    """Create an empty marker file, unless it is there."""
     p, fs = _path(spark, path)
-    fs.create(p, True).close()
+    fs.createNewFile(p)
 
 
 def list_names(spark: SparkSession, path: str) -> list[str]:

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from shopledger.plans.model import Model
+from shopledger.sinks.tables import read_batches
 from shopledger.streaming.sources import run_available, stream_feed, write_batch
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -75,7 +76,6 @@ def stream_price_history(
 
 
 def read_output(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
-    path = os.path.join(out_dir, name)
     cols = ["change_id", "product_id", "old_price", "new_price", "ts"]
-    return spark.read.schema(OUTPUT.replace("kind string, ", "") + ", batch_id int").parquet(path).select(*cols)
+    return read_batches(spark, os.path.join(out_dir, name), OUTPUT.replace("kind string, ", "") + ", batch_id int").select(*cols)
 

@@ -17,6 +17,7 @@ from shopledger.functions.dates import utc_date
 from shopledger.functions.money import AMOUNT_TYPE
 from shopledger.operators import changes
 from shopledger.operators.fold import FOLD_OUTPUT
+from shopledger.sinks.tables import read_table, write_table
 from shopledger.streaming.sources import run_available
 
 
@@ -29,20 +30,17 @@ def daily_revenue(decisions: DataFrame) -> DataFrame:
     )
 
 
-def stream_order_revenue(spark: SparkSession, decisions_dir: str, out_dir: str, files_per_trigger: int = 1) -> DataFrame:
+def stream_order_revenue(spark: SparkSession, decisions_dir: str, out_dir: str, files_per_trigger: int | None = None) -> DataFrame:
     """Stream the decisions log in `decisions_dir` to completion; returns the per-day table."""
-    source = (
-        spark.readStream.schema(FOLD_OUTPUT)
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .option("pathGlobFilter", "*.parquet")
-        .option("recursiveFileLookup", True)
-        .parquet(decisions_dir)
-    )
+    reader = spark.readStream.schema(FOLD_OUTPUT).option("pathGlobFilter", "*.parquet").option("recursiveFileLookup", True)
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    source = reader.parquet(decisions_dir)
     result = os.path.join(out_dir, "daily_revenue")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(result)
+        write_table(batch, result)
 
     writer = daily_revenue(source).writeStream.outputMode("complete").foreachBatch(sink)
     run_available(writer, os.path.join(out_dir, "_checkpoint"))
-    return spark.read.parquet(result)
+    return read_table(spark, result)

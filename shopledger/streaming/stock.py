@@ -21,6 +21,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from shopledger.operators import changes
 from shopledger.operators.fold import ACCEPTED, INSUFFICIENT, LATE
 from shopledger.plans.model import Model
+from shopledger.sinks.tables import read_batches
 from shopledger.streaming.sources import run_available, stream_feed, write_batch
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -82,6 +83,6 @@ def stream_stock_guard(
         batch.unpersist()
 
     run_available(events.writeStream.foreachBatch(sink), os.path.join(out_dir, "_checkpoint"))
-    return spark.read.schema(OUTPUT + ", batch_id int").parquet(os.path.join(out_dir, "decisions")).select(
+    return read_batches(spark, os.path.join(out_dir, "decisions"), OUTPUT + ", batch_id int").select(
         "seq", "product_id", "quantity", "status", "stock_after"
     )

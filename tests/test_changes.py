@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from shopledger.operators import changes, documents, reports
 from shopledger.plans import cascade, change_jobs
 from shopledger.plans.model import Model
+from shopledger.sinks.tables import read_batches
 from shopledger.streaming import prices as price_stream
 from shopledger.streaming import stock as stock_stream
 from tests.compare import canon
@@ -192,7 +193,7 @@ def test_streams_equal_batch_across_restart(spark, data_dir):
     guard = stock_stream.stream_stock_guard(spark, data_dir, feeds, out_s, files_per_trigger=1)
     assert Counter(map(canon, hist.collect())) == Counter(map(canon, change_jobs.price_history_log(spark, data_dir).collect()))
     assert Counter(map(canon, guard.collect())) == Counter(map(canon, change_jobs.insert_stock_guard(spark, data_dir).collect()))
-    late = spark.read.parquet(os.path.join(out_p, "late")).count()
+    late = read_batches(spark, os.path.join(out_p, "late")).count()
     assert late > 0
 
 
