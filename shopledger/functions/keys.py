@@ -38,6 +38,12 @@ def zip5(c) -> Column:
     return F.when(t.rlike(ZIP_PATTERN), F.lpad(t, 5, "0"))
 
 
+def tax_zip(c) -> Column:
+    """A zip of the tax file: as `zip5`, but never zero."""
+    t = F.trim(_col(c))
+    return F.when(t.rlike(ZIP_PATTERN) & (t.try_cast("int") > 0), F.lpad(t, 5, "0"))
+
+
 def blank_to_null(c) -> Column:
     """NULL when the text is NULL or only blanks, else the text as sent."""
     x = _col(c)

@@ -9,10 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shopledger.functions.keys import digits_id
+from shopledger.functions.money import AMOUNT_TYPE, line_total, parse_price, sales_tax
 from shopledger.operators.cleanse import typed_sql
 
-from shopledger.functions.money import AMOUNT_TYPE, line_total, sales_tax
-
 
 def zip_keyed(df: DataFrame) -> DataFrame:
     """Broadcast hint for a table keyed by five-digit zip (at most 100,000 rows by its key)."""
@@ -99,6 +99,32 @@ def sales_tax_by_zip(totals: DataFrame, orders: DataFrame, customers: DataFrame)
     )
 
 
+def recorded_prices(raw_line_prices: DataFrame) -> DataFrame:
+    """The price recorded for each order line; lines with two or more different prices have none."""
+    rows = raw_line_prices.select(digits_id("order_id").alias("order_id"), digits_id("product_id").alias("product_id"), parse_price("unit_price").alias("price"))
+    per_line = rows.dropna().groupBy("order_id", "product_id").agg(F.min("price").alias("recorded"), F.max("price").alias("other"))
+    return per_line.where("recorded = other").drop("other")
+
+
+def historical_lines(lines: DataFrame, recorded: DataFrame) -> DataFrame:
+    """Lines at the price they were sold for, or else at the product's current price; `price_source` tells which."""
+    source = F.when(F.col("recorded").isNotNull(), "recorded").when(F.col("unit_price").isNotNull(), "filled").otherwise("unpriced")
+    price = F.coalesce("recorded", "unit_price")
+    return lines.join(recorded, ["order_id", "product_id"], "left").select(
+        "order_id", "product_id", "quantity", price.alias("unit_price"), line_total("quantity", price).alias("line_total"), source.alias("price_source")
+    )
+
+
+def historical_billing(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """Each order's subtotal over its `historical_lines`, NULL if none has a price, and its lines by price source."""
+    kinds = ["recorded", "filled", "unpriced"]
+    per_order = lines.groupBy("order_id").agg(
+        *[F.count_if(F.col("price_source") == k).alias(k) for k in kinds], F.sum("line_total").cast(AMOUNT_TYPE).alias("subtotal")
+    )
+    counts = [F.coalesce(k, F.lit(0)).cast("long").alias(f"{k}_lines") for k in kinds]
+    return orders.select("order_id").join(per_order, "order_id", "left").select("order_id", *counts, "subtotal")
+
+
 def orders_with_totals(totals: DataFrame, orders: DataFrame) -> DataFrame:
     """Every billed order with its subtotal, total and ship date."""
     return totals.join(orders.select("order_id", "date_shipped"), "order_id", "left").select(
@@ -151,3 +177,19 @@ WHERE b.sales_tax IS NOT NULL
 GROUP BY c.zip, month
 """
 )
+
+HISTORICAL_BILLING_SQL = typed_sql(r"""
+, t_recorded AS (
+  SELECT order_id, product_id, any_value(price) AS price FROM (
+    SELECT DISTINCT TRY_CAST(trim(order_id) AS BIGINT) AS order_id, TRY_CAST(trim(product_id) AS BIGINT) AS product_id,
+           CASE WHEN regexp_full_match(trim(replace(replace(unit_price, '$', ''), ',', '')), '-?([0-9]+(\.[0-9]{0,2})?|\.[0-9]{1,2})')
+                THEN TRY_CAST(trim(replace(replace(unit_price, '$', ''), ',', '')) AS DECIMAL(6,2)) END AS price
+    FROM raw_line_prices)
+  WHERE price IS NOT NULL GROUP BY order_id, product_id HAVING count(*) = 1),
+t_sold AS (
+  SELECT l.order_id, l.quantity, r.price AS recorded, coalesce(r.price, l.unit_price) AS price
+  FROM t_line_totals l LEFT JOIN t_recorded r USING (order_id, product_id))
+SELECT o.order_id, count(s.recorded) AS recorded_lines, count(s.price) - count(s.recorded) AS filled_lines,
+       count(s.order_id) - count(s.price) AS unpriced_lines, CAST(sum(s.quantity * s.price) AS DECIMAL(18,2)) AS subtotal
+FROM t_orders o LEFT JOIN t_sold s USING (order_id) GROUP BY o.order_id
+""")

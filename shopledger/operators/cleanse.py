@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopledger.functions.dates import is_cancelled, parse_mdy, parse_ymd
-from shopledger.functions.keys import blank_to_null, digits_id, short_id, zip5
+from shopledger.functions.keys import blank_to_null, digits_id, short_id, tax_zip, zip5
 from shopledger.functions.money import line_total, parse_price, parse_quantity, parse_rate
 
 
@@ -94,12 +94,13 @@ def typed_orders(raw_orders: DataFrame) -> DataFrame:
     """Orders with valid, unambiguous ids and typed columns, before the customer check."""
     keyed = raw_orders.select(digits_id("order_id").alias("order_id"), *ORDER_RAW_COLUMNS)
     one = single_version(keyed, "order_id", ORDER_RAW_COLUMNS)
-    shipped = F.when(~F.coalesce(is_cancelled("date_shipped"), F.lit(False)), parse_ymd("date_shipped"))
+    cancelled = F.coalesce(is_cancelled("date_shipped"), F.lit(False))
     return one.select(
         "order_id",
         parse_ymd("date_placed").alias("date_placed"),
-        shipped.alias("date_shipped"),
+        F.when(~cancelled, parse_ymd("date_shipped")).alias("date_shipped"),
         digits_id("customer_id").alias("customer_id"),
+        cancelled.alias("cancelled"),
     )
 
 
@@ -111,9 +112,12 @@ def keep_known_parent(child: DataFrame, parent_keys: DataFrame, key: str) -> Dat
 
 def build_orders(raw_orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Typed orders: cancelled ship dates cleared but the order kept; unknown customers rejected."""
-    orders = typed_orders(raw_orders)
-    kept = keep_known_parent(orders, customers.select("customer_id"), "customer_id")
-    return kept.select("order_id", "date_placed", "date_shipped", "customer_id")
+    return orders_with_outcome(raw_orders, customers).select("order_id", "date_placed", "date_shipped", "customer_id")
+
+
+def orders_with_outcome(raw_orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """The typed orders, and whether each was cancelled."""
+    return keep_known_parent(typed_orders(raw_orders), customers.select("customer_id"), "customer_id")
 
 
 # --- order lines --------------------------------------------------------------------------
@@ -159,9 +163,8 @@ def build_tax_rates(raw_tax: DataFrame) -> DataFrame:
 
     Zips with two different rates are left out; `quality.key_violations` reports them.
     """
-    z = F.trim(F.col("zip"))
     rows = raw_tax.select(
-        F.when(z.rlike(r"^[0-9]{1,5}$") & (z.try_cast("int") > 0), F.lpad(z, 5, "0")).alias("zip"),
+        tax_zip("zip").alias("zip"),
         parse_rate("combined_rate").alias("rate"),
     ).filter(F.col("zip").isNotNull() & F.col("rate").isNotNull())
     return single_version(rows, "zip", ["rate"])

@@ -17,6 +17,7 @@ RAW_CUSTOMERS = _strings(
 RAW_PRODUCTS = _strings("product_id", "name", "price", "qty_on_hand")
 RAW_ORDERS = _strings("order_id", "customer_id", "date_placed", "date_shipped")
 RAW_ORDER_LINES = _strings("order_id", "product_id")
+RAW_LINE_PRICES = _strings("order_id", "product_id", "unit_price")
 RAW_TAX_RATES = _strings(
     "state", "zip", "region_name", "combined_rate", "state_rate", "county_rate",
     "city_rate", "special_rate", "risk_level",
@@ -27,6 +28,7 @@ RAW_FEEDS = {
     "raw_products": RAW_PRODUCTS,
     "raw_orders": RAW_ORDERS,
     "raw_order_lines": RAW_ORDER_LINES,
+    "raw_line_prices": RAW_LINE_PRICES,
     "tax_rates": RAW_TAX_RATES,
 }
 
@@ -45,6 +47,29 @@ LINE_CHANGES = T.StructType([
     T.StructField("product_id", T.LongType(), True),
     T.StructField("quantity", T.IntegerType(), True),
 ])
+# Edits carry the whole new values of their row, NULLs included.
+CUSTOMER_UPDATES = T.StructType([
+    T.StructField("seq", T.LongType(), True),
+    T.StructField("ts", T.TimestampType(), True),
+    T.StructField("customer_id", T.LongType(), True),
+    T.StructField("email", T.StringType(), True),
+    T.StructField("address1", T.StringType(), True),
+    T.StructField("address2", T.StringType(), True),
+    T.StructField("zip", T.StringType(), True),
+])
+ORDER_UPDATES = T.StructType([
+    T.StructField("seq", T.LongType(), True),
+    T.StructField("ts", T.TimestampType(), True),
+    T.StructField("order_id", T.LongType(), True),
+    T.StructField("customer_id", T.LongType(), True),
+    T.StructField("date_shipped", T.DateType(), True),
+])
+TAX_RATE_UPDATES = T.StructType([
+    T.StructField("seq", T.LongType(), True),
+    T.StructField("ts", T.TimestampType(), True),
+    T.StructField("zip", T.StringType(), True),
+    T.StructField("rate", T.DecimalType(7, 6), True),
+])
 EMAIL_LOOKUPS = T.StructType([
     T.StructField("lookup_id", T.LongType(), True),
     T.StructField("email", T.StringType(), True),
@@ -53,6 +78,9 @@ EMAIL_LOOKUPS = T.StructType([
 CHANGE_FEEDS = {
     "price_updates": PRICE_UPDATES,
     "line_changes": LINE_CHANGES,
+    "customer_updates": CUSTOMER_UPDATES,
+    "order_updates": ORDER_UPDATES,
+    "tax_rate_updates": TAX_RATE_UPDATES,
     "email_lookups": EMAIL_LOOKUPS,
 }
 

@@ -95,4 +95,8 @@ class Feeds:
     tax_rates = property(lambda self: self.get("tax_rates"))
     price_updates = property(lambda self: self.get("price_updates"))
     line_changes = property(lambda self: self.get("line_changes"))
+    raw_line_prices = property(lambda self: self.get("raw_line_prices"))
+    customer_updates = property(lambda self: self.get("customer_updates"))
+    order_updates = property(lambda self: self.get("order_updates"))
+    tax_rate_updates = property(lambda self: self.get("tax_rate_updates"))
     email_lookups = property(lambda self: self.get("email_lookups"))

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from shopledger.operators import analytics, billing, changes, cleanse, reports
-from shopledger.plans import change_jobs, jobs, report_jobs
+from shopledger.operators import analytics, billing, changes, cleanse, edits, reports, shopping
+from shopledger.plans import change_jobs, history_jobs, jobs, report_jobs
 from tests.compare import assert_same
 
 CASES = {
@@ -43,6 +43,11 @@ CASES = {
     "current_prices": (change_jobs.current_prices, changes.CURRENT_PRICES_SQL),
     "prices_as_of": (change_jobs.prices_as_of, changes.PRICES_AS_OF_SQL),
     "insert_price_capture": (change_jobs.insert_price_capture, changes.INSERT_PRICE_CAPTURE_SQL),
+    "fulfilment_report": (history_jobs.fulfilment_report, shopping.FULFILMENT_REPORT_SQL),
+    "customer_retention": (history_jobs.customer_retention, shopping.CUSTOMER_RETENTION_SQL),
+    "bought_together": (history_jobs.bought_together, shopping.BOUGHT_TOGETHER_SQL),
+    "historical_billing": (history_jobs.historical_billing, billing.HISTORICAL_BILLING_SQL),
+    "customer_versions": (history_jobs.customer_versions, edits.CUSTOMER_VERSIONS_SQL),
 }
 
 
