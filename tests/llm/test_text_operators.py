@@ -184,6 +184,18 @@ def test_near_duplicate_classes(spark):
     assert order_minhash.near_duplicates(frame(spark, [])).count() == 0
 
 
+def test_pairs_within_a_template_family(spark):
+    """All texts share a template but are below the threshold to each other, except for the planted pairs."""
+    rng = random.Random(15)
+    template, rows = made_up(150, rng), []
+    for pair in range(200):
+        own = [f"own{pair}-{i}" for i in range(28)]
+        for side in "xy":
+            rows.append((len(rows), " ".join([template, *own[: 28 - pair % 15], *(f"{side}{pair}-{i}" for i in range(pair % 15))])))
+    got = {r["id"]: r["class_id"] for r in order_minhash.near_duplicates(frame(spark, rows)).collect()}
+    assert got == {i: i - i % 2 for i in range(400)}
+
+
 def test_alignment_follows_order():
     a = np.arange(100, dtype=np.uint64)
     assert order_minhash.similarity(a, a, 0.8) == 1.0
