@@ -196,6 +196,17 @@ def test_pairs_within_a_template_family(spark):
     assert got == {i: i - i % 2 for i in range(400)}
 
 
+def test_longer_copies_in_a_very_large_family(spark):
+    """Copies of one word more are found however many texts share the template."""
+    template = made_up(75, random.Random(16))
+    rows = []
+    for pair in range(8000):
+        text = " ".join([template, *(f"own{pair}-{i}" for i in range(9))])
+        rows += [(2 * pair, text), (2 * pair + 1, f"{text} more{pair}")]
+    got = {r["id"]: r["class_id"] for r in order_minhash.near_duplicates(frame(spark, rows)).collect()}
+    assert got == {i: i - i % 2 for i in range(16000)}
+
+
 def test_alignment_follows_order():
     a = np.arange(100, dtype=np.uint64)
     assert order_minhash.similarity(a, a, 0.8) == 1.0
