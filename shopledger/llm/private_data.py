@@ -2,7 +2,8 @@
 
 Emails, IP addresses, payment cards and phone numbers have fixed patterns and checks. Other identifiers
 have no common form, but the words in front of them give them away. The seeds are the matches of the fixed
-patterns. The word in front of a seed is a lexical pattern, and every token with digits behind that word is
+patterns, and keys that are certain by form: long hexadecimal numbers and UUIDs. A key alone may be harmless, such as a
+checksum, so it is only found behind a confident word. The word in front of a seed is a lexical pattern, and every token with digits behind that word is
 an instance. Patterns and instances form a graph that is scored in rounds: a pattern's
 confidence is the share of all its uses in the corpus that known instances follow, and the
 instances of confident patterns become known. Thus "passport" in front of many seeds finds other passport
@@ -33,8 +34,11 @@ PATTERNS = {
     "card": r"(?<![0-9])(?<![0-9][ -])[0-9](?:[ -]?[0-9]){12,18}+(?![ -]?[0-9])",
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
-# A token of 6 to 40 letters, digits and hyphens, with a digit near its start.
-TOKEN = r"(?<![0-9A-Za-z-])(?=[A-Za-z-]{0,8}[0-9])[0-9A-Za-z][0-9A-Za-z-]{4,38}[0-9A-Za-z](?![0-9A-Za-z-])"
+_HEX = "[0-9A-Fa-f]"
+# Identifiers that are certain by form: 32 to 128 hexadecimal digits, or a UUID.
+KEY = rf"(?:(?=[A-Fa-f]*+[0-9]){_HEX}{{32,128}}+|{_HEX}{{8}}(?:-{_HEX}{{4}}){{3}}-{_HEX}{{12}})"
+# A key, or a token of 6 to 40 letters, digits and hyphens with a digit near its start.
+TOKEN = rf"(?<![0-9A-Za-z-])(?:{KEY}|(?=[A-Za-z-]{{0,8}}[0-9])[0-9A-Za-z][0-9A-Za-z-]{{4,38}}[0-9A-Za-z])(?![0-9A-Za-z-])"
 _BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
 SPAN = "array<struct<kind:string,start:int,end:int,value:string,word:string>>"
 
@@ -122,7 +126,7 @@ def confident_words(spans: DataFrame, texts: DataFrame, rounds: int = 3, support
     """
     spark, root = spans.sparkSession, run_dir(spans.sparkSession, "contexts")
     seeds = spans.select(F.explode("base").alias("s")).select("s.word", "s.value", F.lit(True).alias("seed"))
-    others = spans.select(F.explode("tokens").alias("s")).select("s.word", "s.value", F.lit(False).alias("seed"))
+    others = spans.select(F.explode("tokens").alias("s")).select("s.word", "s.value", F.col("s.value").rlike(f"^{KEY}$").alias("seed"))
     edges = seeds.union(others).where("word <> ''").groupBy("word", "value").agg(F.sum(F.when(F.col("seed"), 1).otherwise(0)).alias("seeds"), F.count(F.lit(1)).alias("uses"))
     edges.write.parquet(f"{root}/edges")
     edges = spark.read.parquet(f"{root}/edges")

@@ -292,3 +292,12 @@ def test_source_mix(spark):
     mixed = mixing.mix(docs)
     assert mixed.columns == docs.columns and mixed.count() == sum(r["copies"] for r in got)
     assert mixing.copies(frame(spark, [], "doc_id long, text string, source string")).count() == 0
+
+
+def test_keys_behind_a_word(spark):
+    # All keys here are made up for the test.
+    rng = random.Random(17)
+    keys = ["".join(rng.choices("0123456789abcdef", k=n)) for n in (32, 40, 40, 64)] + ["0b5e1c1e-7d52-4b0e-9a51-3f1c2d4e5f60", "abcdefabcdef" + "0" * 28]
+    texts = [f'set token = "{key}" here' for key in keys] + [f"the {keys[0]} of the day and the rest", "the end of the line", "token X-77120-B"]
+    got = {r["id"]: r["spans"] for r in private_data.find(frame(spark, list(enumerate(texts)))).select("id", private_data.listed(F.col("extra")).alias("spans")).collect()}
+    assert got == {**{i: f"identifier:13:{13 + len(key)}" for i, key in enumerate(keys)}, 6: "", 7: "", 8: "identifier:6:15"}
