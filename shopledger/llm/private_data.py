@@ -118,11 +118,11 @@ def spans_of(text: Column) -> list[Column]:
     return [F.concat(*base).alias("base"), F.coalesce(tokens, none).alias("tokens")]
 
 
-def confident_words(spans: DataFrame, texts: DataFrame, rounds: int = 3, support: int = 3, confidence: float = 0.5) -> DataFrame:
+def confident_words(spans: DataFrame, texts: DataFrame, support: int = 3, confidence: float = 0.5) -> DataFrame:
     """Words whose followers are mostly identifiers: one column, word.
 
     A word needs `support` different known instances, and known instances must follow `confidence` of all
-    its uses in `texts` (one column, text).
+    its uses in `texts` (one column, text). Rounds go on until one adds no word.
     """
     spark, root = spans.sparkSession, run_dir(spans.sparkSession, "contexts")
     seeds = spans.select(F.explode("base").alias("s")).select("s.word", "s.value", F.lit(True).alias("seed"))
@@ -136,13 +136,17 @@ def confident_words(spans: DataFrame, texts: DataFrame, rounds: int = 3, support
     words.join(able, "word", "left_semi").write.parquet(f"{root}/totals")
     totals = spark.read.parquet(f"{root}/totals")
     edges = edges.join(totals, "word")
-    known = edges.where("seeds > 0").select("value").distinct()
-    for k in range(rounds):
+    seeded = edges.where("seeds > 0").select("value")
+    known, found, k = seeded.distinct(), 0, 0
+    while True:
         score = edges.join(known, "value").groupBy("word").agg(F.count(F.lit(1)).alias("values"), F.sum("uses").alias("hits"), F.first("total").alias("total"))
         score.where((F.col("values") >= support) & (F.col("hits") >= confidence * F.col("total"))).select("word").write.parquet(f"{root}/words-{k}")
         good = spark.read.parquet(f"{root}/words-{k}")
-        known = known.union(edges.join(good, "word", "left_semi").select("value")).distinct()
-    return good
+        # Known values only grow, so confident words stay confident, and their number tells whether there are new ones.
+        if (count := good.count()) == found:
+            return good
+        known = seeded.union(edges.join(good, "word", "left_semi").select("value")).distinct()
+        found, k = count, k + 1
 
 
 def find(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:

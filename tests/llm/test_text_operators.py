@@ -301,3 +301,11 @@ def test_keys_behind_a_word(spark):
     texts = [f'set token = "{key}" here' for key in keys] + [f"the {keys[0]} of the day and the rest", "the end of the line", "token X-77120-B"]
     got = {r["id"]: r["spans"] for r in private_data.find(frame(spark, list(enumerate(texts)))).select("id", private_data.listed(F.col("extra")).alias("spans")).collect()}
     assert got == {**{i: f"identifier:13:{13 + len(key)}" for i, key in enumerate(keys)}, 6: "", 7: "", 8: "identifier:6:15"}
+
+
+def test_long_chains_of_contexts(spark):
+    # All identifiers here are made up for the test. Each word shares half of its identifiers with the word before it.
+    groups = [[f"{k}{i}" * 16 for i in range(3)] if k == 0 else [f"Q{k}{i}-7712" for i in range(3)] for k in range(8)]
+    texts = [f"{word} {value}" for k, word in enumerate(["one", "two", "three", "four", "five", "six", "seven"]) for value in groups[k] + groups[k + 1]]
+    got = private_data.find(frame(spark, list(enumerate(texts)))).select(F.size("extra").alias("n")).collect()
+    assert [r["n"] for r in got] == [1] * len(texts)
