@@ -6,8 +6,8 @@ Jensen-Shannon distance (0: the same shares, 1: nothing shared). The references
 histograms of all documents of that language that are long enough, so they follow the corpus; the lists of common words are fixed.
 
 Base rules reject texts of fewer than 20 words and texts of which over 30% of the words lie in
-eight-word passages that recur in the same text. A histogram of a short text says little, so each
-distance counts only above a minimum length.
+eight-word passages that recur in the same text. A histogram of a short text strays further by chance,
+so the allowed distances grow smoothly as texts get shorter.
 
 Defined results: a null or empty text has no words and fails the base rules. A document whose
 language is null or has no reference is compared with every reference, and the smallest distance
@@ -162,6 +162,14 @@ def references(docs: DataFrame, text: str = "text", lang: str = "lang", min_word
     )
 
 
+def allowed(limit: float, n: Column, enough: int, spread: float) -> Column:
+    """The largest distance that passes for `n` words or characters: `limit` from `enough` on, more below.
+
+    The square of a distance that comes about by chance falls as 1/n, so that is how the square of the limit grows.
+    """
+    return F.sqrt(F.lit(limit**2) + spread * F.greatest(F.lit(0.0), 1 / F.greatest(n, F.lit(1)) - 1 / enough))
+
+
 def judge(
     docs: DataFrame,
     refs: DataFrame,
@@ -170,11 +178,14 @@ def judge(
     out: str = "quality",
     class_limit: float = 0.25,
     word_limit: float = 0.28,
-    min_chars: int = 400,
-    min_words: int = 150,
+    enough_chars: int = 400,
+    enough_words: int = 150,
+    class_spread: float = 8.0,
+    word_spread: float = 2.5,
 ) -> DataFrame:
     """`docs` with a struct column `out`: the counts, base_failed, both distances, and kept.
 
+    The limits hold for texts of `enough_chars` and `enough_words`; the spreads say how fast they grow below (see `allowed`).
     `refs` comes from `references`. It has at most one row a language, so it is gathered into one
     small row and needs no join on the language.
     """
@@ -195,10 +206,11 @@ def judge(
         ),
     )
     scored = scored.withColumn(d, by_ref)
-    chars = F.col(m).word_chars
-    class_distance = F.when(chars >= min_chars, F.array_min(F.transform(F.col(d), lambda x: x["classes"])))
-    word_distance = F.when(F.col(m).n_words >= min_words, F.array_min(F.transform(F.col(d), lambda x: x["words"])))
-    far = (F.coalesce(class_distance, F.lit(0.0)) > class_limit) | (F.coalesce(word_distance, F.lit(0.0)) > word_limit)
+    class_distance = F.array_min(F.transform(F.col(d), lambda x: x["classes"]))
+    word_distance = F.array_min(F.transform(F.col(d), lambda x: x["words"]))
+    far = (F.coalesce(class_distance, F.lit(0.0)) > allowed(class_limit, F.col(m).word_chars, enough_chars, class_spread)) | (
+        F.coalesce(word_distance, F.lit(0.0)) > allowed(word_limit, F.col(m).n_words, enough_words, word_spread)
+    )
     counts = [F.col(m)[n].alias(n) for n in _COUNTS]
     verdict = F.struct(*counts, base_failed(F.col(m)).alias("base_failed"), class_distance.alias("class_distance"), word_distance.alias("word_distance"), (~base_failed(F.col(m)) & ~far).alias("kept"))
     return scored.withColumn(out, verdict).drop(m, r, d)

@@ -61,6 +61,15 @@ def test_quality_counts_and_verdicts(spark):
     assert not any(got[100 + i]["kept"] for i in range(7))
 
 
+def test_short_texts_against_labels(spark, data_root):
+    """Of labelled texts below 150 words, most bad ones go and nearly all good ones stay."""
+    docs, labels = (spark.read.parquet(os.path.join(data_root, "sf0.1", f"{name}.parquet")) for name in ("documents", "labels"))
+    judged = divergence.judge(docs, divergence.references(docs), out="q").join(labels.select("doc_id", F.col("quality").alias("good")), "doc_id")
+    short = judged.where("q.n_words < 150 and not q.base_failed")
+    share = {r["good"]: r["kept"] for r in short.groupBy("good").agg(F.avg(F.col("q.kept").cast("int")).alias("kept")).collect()}
+    assert share[0] < 0.25 and share[1] > 0.97
+
+
 def test_quality_of_an_empty_table(spark):
     docs = frame(spark, [], "doc_id long, text string, lang string")
     assert divergence.judge(docs, divergence.references(docs)).count() == 0
