@@ -7,7 +7,8 @@ stand for unwanted ones, all others for wanted ones. So it also learns the words
 
 Defined results: a URL that is null or has no `://` has an empty host and path; it is allowed
 unless a rule says otherwise. Repeated rows count as often as they occur. A name without any known word stays
-whole. Digits are no words.
+whole. Digits are no words, so a host like 192.0.2.1 has none, and its URLs are judged by their paths; without words
+there either, a URL has no score and is allowed.
 """
 
 from __future__ import annotations
@@ -99,9 +100,11 @@ def judge(pages: DataFrame, url: str = "url", html: str = "html", rules: dict[st
     hosts = urls.select("host").distinct().select("host", F.posexplode(_names(F.col("host"))).alias("at", "name"))
     split = segmented(hosts.select("name").distinct(), pages.select(F.col(html).alias("text")))
     words = hosts.join(split, "name").groupBy("host").agg(F.flatten(F.transform(F.array_sort(F.collect_list(F.struct("at", "words"))), lambda x: x["words"])).alias("words"))
+    # Hosts without letters a-z have no words of their own; pages without a URL say nothing about URLs.
+    urls = urls.where("host <> '' or tail <> ''").join(words, "host", "left").withColumn("words", F.coalesce("words", F.array().cast("array<string>")))
     unwanted = F.arrays_overlap("words", F.array(*map(F.lit, block_words))).cast("int")
     both = F.concat("words", F.filter(F.split("tail", " "), lambda x: x != ""))
-    urls.join(words, "host").select("host", "tail", "pages", unwanted.alias("unwanted"), both.alias("words")).write.parquet(f"{root}/words")
+    urls.select("host", "tail", "pages", unwanted.alias("unwanted"), both.alias("words")).write.parquet(f"{root}/words")
     urls = spark.read.parquet(f"{root}/words")
     tokens = urls.select("host", "tail", "pages", "unwanted", F.explode("words").alias("word"))
     bad, good = F.sum(F.col("pages") * F.col("unwanted")), F.sum(F.col("pages") * (1 - F.col("unwanted")))

@@ -65,6 +65,15 @@ def test_urls(spark):
     assert url_filter.judge(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
 
 
+def test_urls_of_hosts_without_letters(spark):
+    urls = ["http://185.0.2.1/casino/poker", "http://例え.中国/casino/poker", "http://185.0.2.1/garden/trees", "http://185.0.2.1/7"]
+    urls += [f"http://casino{i}.org/casino/poker" for i in range(20)] + [f"http://garden{i}.org/garden/trees" for i in range(20)]
+    pages = spark.createDataFrame([(i, u, "casino garden") for i, u in enumerate(urls)], "page_id long, url string, html string")
+    got = {r["page_id"]: r for r in url_filter.judge(pages).select("page_id", "filter.*").collect()}
+    assert [got[i]["verdict"] for i in range(4)] == ["block", "block", "allow", "allow"]
+    assert got[0]["score"] > 0 > got[2]["score"] and got[3]["score"] is None
+
+
 def test_nearest_vectors(spark):
     rng = np.random.default_rng(8)
     x = rng.normal(size=(1500, 8)) + 3 * rng.normal(size=(6, 8))[rng.integers(0, 6, 1500)]
