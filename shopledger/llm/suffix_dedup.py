@@ -4,16 +4,16 @@ A window is `LENGTH` consecutive words of one document. A word goes if some wind
 the same words as a window that starts earlier: in a document of smaller id, or earlier in the
 same document. All windows are judged on the input, not on what is left of it.
 
-Equal windows are the deep nodes of a suffix tree of the corpus. The tree is built in parts that fit
-into memory. A suffix is dealt to a part by a key made of its first `LENGTH` words: the hash of
+Equal windows are found by ranking the suffixes of the corpus, in parts that fit into memory. No suffix tree is
+built: as all windows have one length, equal ranks at that length say all that its nodes would. A suffix is dealt to a part by a key made of its first `LENGTH` words: the hash of
 their least run of `GRAM` words. Suffixes that start next to each other mostly share that run, so they
 travel as one segment of text. Three steps find the windows:
 
 1. Every document is cut into segments, and only keys that occur twice or more go on.
 2. Segments of those keys travel to their part with their words. A key with more than `limit`
    segments is dealt by whole windows instead, a longer prefix that splits it.
-3. Each part ranks its suffixes by their first 1, 2, 4, 8, 16 and 20 words, which are the levels of its
-   tree. Suffixes of equal rank at the last level are one node; all but its earliest are removed.
+3. Each part ranks its suffixes by their first 1, 2, 4, 8, 16 and 20 words.
+   Suffixes of equal rank at the last step start with equal windows; all but the earliest are removed.
 
 Before each shuffle, rows that are known to be repeats of a row in the same batch are settled
 there, so that a passage held by a third of all documents sends one row a batch.
