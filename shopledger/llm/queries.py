@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopledger.llm import bpe_tree, divergence, mixing, order_minhash, private_data, suffix_dedup, url_filter, vector_tree, warc, wavelet
+from shopledger.llm import alignment, bpe_tree, collocations, decontamination, divergence, mixing, order_minhash, private_data, suffix_dedup, url_filter, vector_tree, warc, wavelet
 from shopledger.session import run_dir
 
 
@@ -93,3 +93,25 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Host, path, matching rule and verdict of every page's URL."""
     judged = url_filter.judge(table(spark, data_dir, "pages").select("page_id", "url", "html"))
     return judged.select("page_id", "filter.*")
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of every document that stand in test items, and the items they come from."""
+    found = decontamination.find(table(spark, data_dir, "documents").select("doc_id", "text"), table(spark, data_dir, "benchmark"))
+    n_items = F.size("found.items").cast("long").alias("n_items")
+    items = F.sha2(F.array_join("found.items", ","), 256).alias("items_sha256")
+    return found.select("doc_id", "found.n_words", "found.n_hit", n_items, items, (F.col("found.n_hit") > 0).alias("contaminated"))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 strongest word pairs and triples of every language."""
+    return collocations.collocations(table(spark, data_dir, "documents"))
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How two tokenizers cut every document: common groups, and links of tokens that end together."""
+    files = tokenizer_file("byte_bpe_50k.tiktoken"), tokenizer_file("piece_bpe_32k.model")
+    aligned = alignment.align(table(spark, data_dir, "documents"), *files)
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256")
+    counted = alignment.with_counts(aligned.select(F.col("id").alias("doc_id"), "n_a", "n_b", "n_groups", digest, "links"))
+    return counted.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
