@@ -25,10 +25,10 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shopledger.llm import bitmap
 from shopledger.session import run_dir
 
 LONGEST = 3
-BITS = 26  # the bitmap has 2**26 bits, 8 MB
 ID_BITS = 21  # three word ids fit 63 bits
 BURST = 1 << 14
 ENTRIES = 1 << 20
@@ -71,22 +71,24 @@ class Trie:
     def size(self) -> int:
         return len(self.counts) if self.children is None else sum(c.size() for c in self.children.values())
 
-    def take(self, entries: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Removes subtrees, the largest first, until `entries` or more are gone; each is a sorted run."""
+    def take(self, entries: int) -> tuple[np.ndarray, np.ndarray]:
+        """Removes subtrees, the largest first, until `entries` or more phrases are gone; returns them as one sorted run."""
+        taken = Trie(self.shift)
         if self.children is None:
-            run, self.counts = _sorted(self.counts), {}
-            yield run
-            return
+            taken.counts, self.counts = self.counts, {}
+            return taken.run()
+        taken.children = {}
         for size, word in sorted(((c.size(), w) for w, c in self.children.items()), reverse=True):
             if entries <= 0:
                 break
             entries -= size
-            yield self.children.pop(word).run()
+            taken.children[word] = self.children.pop(word)
+        return taken.run()
 
     def run(self) -> tuple[np.ndarray, np.ndarray]:
         if self.children is None:
             return _sorted(self.counts)
-        runs = [self.children[w].run() for w in sorted(self.children)]
+        runs = [(np.zeros(0, np.int64),) * 2, *(self.children[w].run() for w in sorted(self.children))]
         return np.concatenate([p for p, _ in runs]), np.concatenate([n for _, n in runs])
 
 
@@ -99,7 +101,7 @@ def _sorted(counts: dict[int, int]) -> tuple[np.ndarray, np.ndarray]:
 def _places(lang: np.ndarray | np.uint64, words: list[np.ndarray]) -> np.ndarray:
     """The bit of each phrase in the bitmap, from the hashes of its language and words."""
     x = lang + sum(w * m for w, m in zip(words, _MIX))
-    return ((x ^ (x >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - BITS)
+    return ((x ^ (x >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - bitmap.BITS)
 
 
 class Vocabulary(dict):
@@ -140,9 +142,9 @@ class Counter:
                 yield from self.finish()
             elif self.entries > ENTRIES:
                 for name, trie in self.tries.items():
-                    for run in trie.take(trie.size() // 2):
-                        self.entries -= len(run[0])
-                        yield self._batch(name, *run)
+                    run = trie.take(-(-trie.size() // 2))
+                    self.entries -= len(run[0])
+                    yield self._batch(name, *run)
 
     def _phrases(self, lang: str, words: list[np.ndarray]) -> np.ndarray:
         real = np.logical_and.reduce([w > 0 for w in words])
@@ -152,8 +154,7 @@ class Counter:
             known, name = [hashes[w] for w in words], np.uint64(xxhash.xxh3_64_intdigest(lang))
             possible = np.ones(len(words[0]), dtype=bool)
             for shorter in (known[:-1], known[1:]):
-                at = _places(name, shorter)
-                possible &= (self.frequent[at >> np.uint64(6)] >> (at & np.uint64(63)) & np.uint64(1)).astype(bool)
+                possible &= bitmap.holds(self.frequent, _places(name, shorter))
             words = [w[possible] for w in words]
         return sum(w << (ID_BITS * i) for i, w in enumerate(reversed(words)))
 
@@ -190,19 +191,14 @@ def _counts(texts: DataFrame, length: int, frequent: np.ndarray | None) -> DataF
 
 
 def _bitmap(phrases: DataFrame) -> np.ndarray:
-    """The bitmap of `phrases` (lang, phrase), put together by Spark: at most 2**20 numbers reach the driver."""
+    """The bitmap of `phrases` (lang, phrase)."""
 
     def run(langs: pa.Array, phrases: pa.Array) -> pa.Array:
         hashed = lambda texts: np.array([xxhash.xxh3_64_intdigest(t) for t in texts], dtype=np.uint64)
         words = zip(*(p.split(" ") for p in phrases.to_pylist()))
         return pa.array(_places(hashed(langs.to_pylist()), [hashed(w) for w in words]).astype(np.int64))
 
-    at = phrases.select(F.arrow_udf(run, "long")("lang", "phrase").alias("at"))
-    bit = F.expr("shiftleft(1L, cast(at & 63 as int))")
-    rows = at.groupBy(F.shiftright("at", 6).alias("place")).agg(F.bit_or(bit).alias("bits")).toArrow()
-    bitmap = np.zeros(1 << (BITS - 6), dtype=np.int64)
-    bitmap[rows["place"].to_numpy()] = rows["bits"].to_numpy()
-    return bitmap.view(np.uint64)
+    return bitmap.gather(phrases.select(F.arrow_udf(run, "long")("lang", "phrase").alias("place")), "place")
 
 
 def frequent_phrases(docs: DataFrame, text: str = "text", lang: str = "lang", least: int = 10) -> tuple[DataFrame, DataFrame]:
