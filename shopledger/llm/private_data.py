@@ -130,10 +130,12 @@ def confident_words(spans: DataFrame, texts: DataFrame, support: int = 3, confid
     edges = seeds.union(others).where("word <> ''").groupBy("word", "value").agg(F.sum(F.when(F.col("seed"), 1).otherwise(0)).alias("seeds"), F.count(F.lit(1)).alias("uses"))
     edges.write.parquet(f"{root}/edges")
     edges = spark.read.parquet(f"{root}/edges")
-    # Only words with enough instances can ever be confident; all uses are counted for them alone.
+    # Only words with enough instances can ever be confident. All words are counted before these are picked: a join in
+    # front of the counts would shuffle every single use of a word.
     able = edges.groupBy("word").agg(F.count(F.lit(1)).alias("values")).where(F.col("values") >= support).select("word")
     words = texts.select(F.explode(F.split(F.lower("text"), r"\P{L}+")).alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("total"))
-    words.join(able, "word", "left_semi").write.parquet(f"{root}/totals")
+    words.write.parquet(f"{root}/words")
+    spark.read.parquet(f"{root}/words").join(able, "word", "left_semi").write.parquet(f"{root}/totals")
     totals = spark.read.parquet(f"{root}/totals")
     edges = edges.join(totals, "word")
     seeded = edges.where("seeds > 0").select("value")
