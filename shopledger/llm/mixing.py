@@ -128,9 +128,10 @@ def copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", source:
 def mix(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", source: str = "source", weights: tuple[int, ...] = WEIGHTS, most: int = MOST) -> DataFrame:
     """`docs` with every row as often as the mix takes it."""
     key, number, times = fresh(docs, "mix_key"), fresh(docs, "mix_number"), fresh(docs, "mix_copies")
-    # Equal rows are told apart by a number, as each has copies of its own.
-    same = Window.partitionBy(key).orderBy(F.lit(0))
-    taken = copies(docs, doc_id, text, source, weights, most).select(F.xxhash64("key", "source").alias(key), F.col("copies").alias(times))
-    taken = taken.withColumn(number, F.row_number().over(same)).where(F.col(times) > 0)
-    rows = docs.withColumn(key, F.xxhash64(F.xxhash64(doc_id, text), source)).withColumn(number, F.row_number().over(same))
-    return rows.join(taken, [key, number]).withColumn(times, F.explode(F.sequence(F.lit(1), times))).select(*docs.columns)
+    # Equal rows have copies of their own. These are listed by key, so that the texts are shuffled by the key alone and
+    # numbered where they arrive.
+    taken = copies(docs, doc_id, text, source, weights, most).groupBy(F.xxhash64("key", "source").alias(key)).agg(F.collect_list("copies").alias(times))
+    rows = docs.withColumn(key, F.xxhash64(F.xxhash64(doc_id, text), source)).join(taken.where(F.exists(times, lambda n: n > 0)), key)
+    numbered = rows.withColumn(number, F.row_number().over(Window.partitionBy(key).orderBy(F.lit(0))))
+    taken_times = numbered.withColumn(times, F.get(times, F.col(number) - 1)).where(F.col(times) > 0)
+    return taken_times.withColumn(times, F.explode(F.sequence(F.lit(1), times))).select(*docs.columns)
