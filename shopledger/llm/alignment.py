@@ -22,6 +22,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,7 +31,7 @@ from pyspark.sql.types import StructField, StructType
 from shopledger.llm.bpe_tree import encoder
 from shopledger.session import run_dir
 
-CHUNK = 1 << 20  # characters aligned at once
+CHUNK = 1 << 18  # bytes of text aligned at once
 KINDS = ("end", "overlap", "group")
 OUT = "n_a long, n_b long, n_groups long, groups string, links array<struct<a:int,b:int>>"
 
@@ -144,12 +145,12 @@ def align(docs: DataFrame, ranks: str, model: str, doc_id: str = "doc_id", text:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch.column(1).to_pylist()
             # Texts are aligned in stretches of bounded length, a very long one alone.
-            stretch = np.cumsum([len(t or "") for t in texts]) // CHUNK
-            stops = [*(np.flatnonzero(np.diff(stretch)) + 1).tolist(), len(texts)]
+            stretch = np.cumsum(pc.fill_null(pc.binary_length(batch.column(1)), 0)) // CHUNK
+            stops = [*(np.flatnonzero(np.diff(stretch)) + 1).tolist(), batch.num_rows]
             for i, j in zip([0, *stops], stops):
-                columns = [batch.column(0).slice(i, j - i), *_aligned(texts[i:j], ranks, model, kind)]
+                ids, texts = (c.slice(i, j - i) for c in batch.columns)
+                columns = [ids, *_aligned(texts.to_pylist(), ranks, model, kind)]
                 yield pa.RecordBatch.from_arrays(columns, ["id", "n_a", "n_b", "n_groups", "groups", "links"])
 
     rows = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
