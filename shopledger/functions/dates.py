@@ -11,10 +11,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Month/day/four-digit year, day and month with or without a leading zero.
-MDY_PATTERN = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$"
+MDY_PATTERN = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})\z"
 # Year-first dates with a dash or a slash, two-digit month and day.
-YMD_DASH_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-YMD_SLASH_PATTERN = r"^[0-9]{4}/[0-9]{2}/[0-9]{2}$"
+YMD_DASH_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+YMD_SLASH_PATTERN = r"^[0-9]{4}/[0-9]{2}/[0-9]{2}\z"
 
 
 def _col(c) -> Column:

@@ -9,11 +9,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A customer or product id: 1 to 18 ASCII digits once blanks are trimmed (fits a long).
-SHORT_ID_PATTERN = r"^[0-9]{1,18}$"
+SHORT_ID_PATTERN = r"^[0-9]{1,18}\z"
 # An order id or an order-line id: any run of ASCII digits; the value must fit a long.
-DIGITS_PATTERN = r"^[0-9]+$"
+DIGITS_PATTERN = r"^[0-9]+\z"
 # A zip: 1 to 5 digits, later left-padded with zeros.
-ZIP_PATTERN = r"^[0-9]{1,5}$"
+ZIP_PATTERN = r"^[0-9]{1,5}\z"
 
 
 def _col(c) -> Column:

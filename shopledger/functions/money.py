@@ -10,11 +10,11 @@ RATE_TYPE = "decimal(7,6)"
 AMOUNT_TYPE = "decimal(18,2)"
 
 # A price once '$' and ',' are removed: optional minus, digits, at most two fraction digits.
-PRICE_PATTERN = r"^-?([0-9]+(\.[0-9]{0,2})?|\.[0-9]{1,2})$"
+PRICE_PATTERN = r"^-?([0-9]+(\.[0-9]{0,2})?|\.[0-9]{1,2})\z"
 # A tax rate in plain or exponent notation.
-RATE_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+RATE_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # A signed whole number of units.
-QTY_PATTERN = r"^-?[0-9]+$"
+QTY_PATTERN = r"^-?[0-9]+\z"
 
 
 def _col(c) -> Column:

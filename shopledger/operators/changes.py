@@ -249,27 +249,29 @@ def accepted(decisions: DataFrame) -> DataFrame:
 
 # --- state after the changes ---------------------------------------------------------------
 
-def apply_line_changes(order_lines: DataFrame, decisions: DataFrame) -> DataFrame:
-    """The line table after the accepted changes; each line keeps the price it was inserted at.
+def with_changes(table: DataFrame, changed: DataFrame, keys: list[str]) -> DataFrame:
+    """`table` with the rows of `changed` in place of those of equal keys; rows marked `removed` only take theirs away.
 
-    The last accepted change of a key decides it: a delete removes the line, an insert or
-    update sets quantity and price. Untouched lines pass through an anti join against the
-    touched keys, which is broadcast when the batch is small.
+    The anti join broadcasts the changed keys when the batch is small, so the table itself isn't shuffled.
     """
-    last = (
-        accepted(decisions)
-        .groupBy("order_id", "product_id")
-        .agg(F.max(F.struct("seq", "op", "quantity", "unit_price")).alias("_last"))
-    )
-    keys = ["order_id", "product_id"]
-    untouched = order_lines.select("order_id", "product_id", "quantity", "unit_price").join(
-        last.select(*keys), keys, "left_anti"
-    )
-    changed = last.filter(F.col("_last.op") != "delete").select(
-        "order_id", "product_id", F.col("_last.quantity").alias("quantity"), F.col("_last.unit_price").alias("unit_price")
-    )
-    merged = untouched.unionByName(changed)
-    return merged.select("order_id", "product_id", "quantity", "unit_price", line_total("quantity", "unit_price").alias("line_total"))
+    live = changed.filter(~F.col("removed")) if "removed" in changed.columns else changed
+    return table.join(changed.select(*keys), keys, "left_anti").select(*table.columns).unionByName(live.select(*table.columns))
+
+
+def changed_lines(decisions: DataFrame) -> DataFrame:
+    """The rows of the line table that accepted changes touch, as they are afterwards; deleted ones are marked `removed`.
+
+    The last accepted change of a key decides it; each line keeps the price it was inserted at.
+    """
+    last = F.max(F.struct("seq", "op", "quantity", "unit_price")).alias("last")
+    rows = accepted(decisions).groupBy("order_id", "product_id").agg(last).select("order_id", "product_id", "last.*")
+    return rows.select("order_id", "product_id", "quantity", "unit_price", line_total("quantity", "unit_price").alias("line_total"), (F.col("op") == "delete").alias("removed"))
+
+
+def apply_line_changes(order_lines: DataFrame, decisions: DataFrame) -> DataFrame:
+    """The line table after the accepted changes."""
+    lines = order_lines.select("order_id", "product_id", "quantity", "unit_price", line_total("quantity", "unit_price").alias("line_total"))
+    return with_changes(lines, changed_lines(decisions), ["order_id", "product_id"])
 
 
 def stock_deltas(decisions: DataFrame) -> DataFrame:
@@ -326,14 +328,14 @@ def retax_touched(billed: DataFrame, rates: DataFrame, subtotals: DataFrame) ->
 
 
 def revenue_deltas(decisions: DataFrame) -> DataFrame:
-    """The signed pre-tax revenue each accepted change moves (NULL prices move nothing)."""
+    """The signed units and pre-tax revenue each accepted change moves (NULL prices move no revenue)."""
     op = F.col("op")
     units = (
         F.when(op == "insert", F.col("quantity"))
         .when(op == "update", F.col("quantity") - F.col("old_quantity"))
         .when(op == "delete", -F.col("old_quantity"))
     )
-    return accepted(decisions).withColumn("revenue_delta", line_total(units, "unit_price"))
+    return accepted(decisions).withColumn("units_delta", units).withColumn("revenue_delta", line_total("units_delta", "unit_price"))
 
 
 def reorder_report(products_after: DataFrame, decisions: DataFrame, window_days: int = 30) -> DataFrame:

@@ -58,9 +58,9 @@ def key_violations(
         "cities", zip5("zip"), ["city", "state"], raw_customers.filter(zip5("zip").isNotNull()), null_check=False
     )
     z = F.trim(F.col("zip"))
-    header = ~z.rlike(r"^[0-9]*$") & z.isNotNull() & (z != "")
+    header = ~z.rlike(r"^[0-9]*\z") & z.isNotNull() & (z != "")
     tax_rows = raw_tax.filter(~F.coalesce(header, F.lit(False))).select(
-        F.when(z.rlike(r"^[0-9]{1,5}$") & (z.try_cast("int") > 0), F.lpad(z, 5, "0")).otherwise(F.col("zip")).alias("zip"),
+        F.when(z.rlike(r"^[0-9]{1,5}\z") & (z.try_cast("int") > 0), F.lpad(z, 5, "0")).otherwise(F.col("zip")).alias("zip"),
         parse_rate("combined_rate").alias("rate"),
     )
     tax_nulls = _key_report("tax", F.col("zip"), ["rate"], tax_rows)
@@ -88,10 +88,11 @@ def orphan_rows(
     cities: DataFrame,
     orders: DataFrame,
     products: DataFrame,
+    price_updates: DataFrame | None = None,
 ) -> DataFrame:
-    """Rows whose non-NULL foreign key names no parent, for the four child relationships.
+    """Rows whose non-NULL foreign key names no parent; price updates are checked where given.
 
-    `rows` counts raw rows behind each (child, parent) pair, units for order lines.
+    `rows` counts raw rows behind each (child, parent) pair: units for order lines, copies for price updates.
     """
     cust_rows = raw_customers.select(short_id("customer_id").alias("customer_id")).groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("rows")
@@ -125,7 +126,16 @@ def orphan_rows(
     line_product = units.join(products.select("product_id"), "product_id", "left_anti").select(
         F.lit("line_product").alias("relationship"), child.alias("child_key"), F.col("product_id").cast("string").alias("parent_key"), "rows"
     )
-    return reduce(DataFrame.unionByName, [customer_city, order_customer, line_order, line_product])
+    found = [customer_city, order_customer, line_order, line_product]
+    if price_updates is not None:
+        unknown = price_updates.filter(F.col("product_id").isNotNull()).join(products.select("product_id"), "product_id", "left_anti")
+        found.append(
+            unknown.groupBy("seq", "product_id").agg(F.count(F.lit(1)).alias("rows")).select(
+                F.lit("price_product").alias("relationship"), F.col("seq").cast("string").alias("child_key"),
+                F.col("product_id").cast("string").alias("parent_key"), "rows",
+            )
+        )
+    return reduce(DataFrame.unionByName, found)
 
 
 def _checks(feed: str, df: DataFrame, checks: list) -> DataFrame:
@@ -162,7 +172,7 @@ def domain_violations(
         return (c, F.col(c), F.length(F.col(c)) > n, f"longer than {n}")
 
     bd = F.trim(F.col("birthdate"))
-    zero_date = bd.rlike(r"^0{1,2}/0{1,2}/0{4}$")
+    zero_date = bd.rlike(r"^0{1,2}/0{1,2}/0{4}\z")
     cust = _checks("raw_customers", raw_customers, [
         ("customer_id", F.col("customer_id"), present("customer_id") & short_id("customer_id").isNull(), "not an id"),
         too_long("first_name", 32), too_long("last_name", 32), too_long("city", 32), too_long("state", 4),
@@ -170,7 +180,7 @@ def domain_violations(
         ("zip", F.col("zip"), present("zip") & zip5("zip").isNull(), "not a zip"),
         ("birthdate", F.col("birthdate"), present("birthdate") & ~zero_date & parse_mdy("birthdate").isNull(),
          F.when(bd.rlike(MDY_PATTERN), F.lit("impossible date"))
-         .when(bd.rlike(r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{2}$"), F.lit("two-digit year"))
+         .when(bd.rlike(r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{2}\z"), F.lit("two-digit year"))
          .otherwise(F.lit("unparseable date"))),
     ])
     prod = _checks("raw_products", raw_products, [
@@ -195,9 +205,9 @@ def domain_violations(
         ("product_id", F.col("product_id"), present("product_id") & digits_id("product_id").isNull(), "not an id"),
     ])
     z = F.trim(F.col("zip"))
-    header = ~z.rlike(r"^[0-9]*$") & present("zip") & ~F.trim(F.col("combined_rate")).rlike(r"^[0-9.eE+-]+$")
+    header = ~z.rlike(r"^[0-9]*\z") & present("zip") & ~F.trim(F.col("combined_rate")).rlike(r"^[0-9.eE+-]+\z")
     tax = _checks("tax_rates", raw_tax.filter(~F.coalesce(header, F.lit(False))), [
-        ("zip", F.col("zip"), present("zip") & ~(z.rlike(r"^[0-9]{1,5}$") & (z.try_cast("int") > 0)), "not a zip"),
+        ("zip", F.col("zip"), present("zip") & ~(z.rlike(r"^[0-9]{1,5}\z") & (z.try_cast("int") > 0)), "not a zip"),
         too_long("state", 5), too_long("region_name", 10),
         ("combined_rate", F.col("combined_rate"), present("combined_rate") & parse_rate("combined_rate").isNull(), "unparseable rate"),
     ])

@@ -184,7 +184,7 @@ def orphan_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows whose foreign key names no parent."""
     m = Model(spark, data_dir)
     f = m.feeds
-    return quality.orphan_rows(f.raw_orders, f.raw_order_lines, f.raw_customers, m.customers, m.cities, m.orders, m.products)
+    return quality.orphan_rows(f.raw_orders, f.raw_order_lines, f.raw_customers, m.customers, m.cities, m.orders, m.products, m.price_updates)
 
 
 def domain_violations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,3 +32,9 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(p):
         return []
     return [s.getPath().getName() for s in fs.listStatus(p)]
+
+
+def size(spark: SparkSession, path: str) -> int:
+    """Bytes of all files under a folder."""
+    p, fs = _path(spark, path)
+    return int(fs.getContentSummary(p).getLength())
