@@ -33,7 +33,7 @@ from shopledger.session import run_dir
 
 CHUNK = 1 << 18  # bytes of text aligned at once
 KINDS = ("end", "overlap", "group")
-OUT = "n_a long, n_b long, n_groups long, groups string, links array<struct<a:int,b:int>>"
+OUT = "n_a long, n_b long, n_groups long, groups string, links struct<a:array<int>,b:array<int>>"
 
 
 class Rows(NamedTuple):
@@ -124,21 +124,22 @@ def _aligned(texts: list[str | None], ranks: str, model: str, kind: str) -> list
     last = np.concatenate([[-1], a_group])[a_stops]  # group of each text's last token, or of an earlier text's
     stops = (a_stops + b_stops).tolist()
     groups = ["".join(map(marked.__getitem__, named[i:j]))[:-1] for i, j in zip([0, *stops], stops)]
-    links = pa.StructArray.from_arrays([pa.array(a[rows], pa.int32()), pa.array(b[found], pa.int32())], ["a", "b"])
+    stops_of_links = pa.array(np.concatenate([[0], link_stops]), pa.int32())
+    sides = [pa.ListArray.from_arrays(stops_of_links, pa.array(ids, pa.int32())) for ids in (a[rows], b[found])]
     return [
         pa.array(n_a, pa.int64()),
         pa.array(n_b, pa.int64()),
         pa.array(np.diff(last, prepend=-1), pa.int64()),
         pa.array(groups, pa.string()),
-        pa.ListArray.from_arrays(pa.array(np.concatenate([[0], link_stops]), pa.int32()), links),
+        pa.StructArray.from_arrays(sides, ["a", "b"]),
     ]
 
 
 def align(docs: DataFrame, ranks: str, model: str, doc_id: str = "doc_id", text: str = "text", kind: str = "end") -> DataFrame:
     """One row for each row of `docs`: id, n_a, n_b, n_groups, groups and links.
 
-    `groups` lists the ids of both tokenizers, as in `a1,a2|b1;a3|b2,b3`; `links` holds the two ids of each link of
-    the given kind, in text order.
+    `groups` lists the ids of both tokenizers, as in `a1,a2|b1;a3|b2,b3`; `links` holds the ids of each link of
+    the given kind, in text order: those of the first tokenizer in `a`, those of the second in `b`.
     """
     if kind not in KINDS:
         raise ValueError(f"kind must be one of {KINDS}")
@@ -170,7 +171,7 @@ def with_counts(aligned: DataFrame) -> DataFrame:
     spark, path = aligned.sparkSession, run_dir(aligned.sparkSession, "alignment")
     aligned.write.parquet(path)
     rows = spark.read.parquet(path)
-    pairs = rows.select(F.explode("links").alias("p")).groupBy("p.a", "p.b").agg(F.count(F.lit(1)).alias("n")).toArrow()
+    pairs = rows.select(F.explode(F.arrays_zip("links.a", "links.b")).alias("p")).groupBy("p.a", "p.b").agg(F.count(F.lit(1)).alias("n")).toArrow()
     codes = (pairs["a"].to_numpy().astype(np.int64) << 32) | pairs["b"].to_numpy()
     order = np.argsort(codes)
     codes, counts = codes[order], pairs["n"].to_numpy()[order]
@@ -179,12 +180,12 @@ def with_counts(aligned: DataFrame) -> DataFrame:
     best = counts == highest[codes & 0xFFFFFFFF]
 
     def look_up(links: pa.Array) -> pa.Array:
-        flat = links.flatten()
-        at = np.searchsorted(codes, (flat.field("a").to_numpy().astype(np.int64) << 32) | flat.field("b").to_numpy())
-        stops = np.cumsum(links.value_lengths().to_numpy(zero_copy_only=False)).astype(np.int64)
+        a, b = links.field("a"), links.field("b")
+        at = np.searchsorted(codes, (a.flatten().to_numpy().astype(np.int64) << 32) | b.flatten().to_numpy())
+        stops = np.cumsum(a.value_lengths().to_numpy(zero_copy_only=False)).astype(np.int64)
         sums = [np.diff(np.concatenate([[0], np.cumsum(x[at])])[stops], prepend=0) for x in (best.astype(np.int64), counts)]
         return pa.StructArray.from_arrays([pa.array(x, pa.int64()) for x in sums], ["n_best", "count_sum"])
 
     found = F.arrow_udf(look_up, "n_best long, count_sum long")("links").alias("found")
     kept = [c for c in rows.columns if c != "links"]
-    return rows.select(*kept, F.size("links").cast("long").alias("n_links"), found).select(*kept, "n_links", "found.*")
+    return rows.select(*kept, F.size("links.a").cast("long").alias("n_links"), found).select(*kept, "n_links", "found.*")

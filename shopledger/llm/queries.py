@@ -23,7 +23,8 @@ def language_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality counts of every document and whether its histograms fit its language."""
     docs = table(spark, data_dir, "documents").select("doc_id", "text", "lang")
     judged = divergence.judge(docs, divergence.references(docs))
-    return judged.select("doc_id", "quality.*")
+    first = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
+    return judged.select("doc_id", *[f"quality.{c}" for c in first], "quality.class_distance", "quality.word_distance")
 
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,7 +93,7 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Host, path, matching rule and verdict of every page's URL."""
     judged = url_filter.judge(table(spark, data_dir, "pages").select("page_id", "url", "html"))
-    return judged.select("page_id", "filter.*")
+    return judged.select("page_id", *[f"filter.{c}" for c in ("host", "path", "rule", "verdict", "score")])
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
