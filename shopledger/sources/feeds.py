@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shopledger import schemas
 from shopledger.sinks import fs
+from shopledger.sources import delimited
 
 
 def _is_csv(path: str) -> bool:
@@ -23,19 +24,10 @@ def _is_csv(path: str) -> bool:
 def load_staging_csv(spark: SparkSession, path: str, feed: str) -> DataFrame:
     """A comma-separated, double-quoted raw feed with a header line, as all-string columns.
 
-    `""` inside quotes is an embedded quote, and `\\N` stands for NULL. Columns bind by position, never by header name.
+    `""` inside quotes is an embedded quote, a line break inside quotes belongs to the value, and `\\N` without quotes stands
+    for NULL. Columns bind by position, never by header name.
     """
-    schema = schemas.RAW_FEEDS[feed]
-    return (
-        spark.read.schema(schema)
-        .option("header", True)
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("nullValue", r"\N")
-        .option("mode", "PERMISSIVE")
-        .option("enforceSchema", True)
-        .csv(path)
-    )
+    return delimited.read(spark, path, schemas.RAW_FEEDS[feed].names)
 
 
 def load_tax_csv(spark: SparkSession, path: str) -> DataFrame:
