@@ -32,6 +32,7 @@ from shopledger.llm.bpe_tree import encoder
 from shopledger.session import run_dir
 
 CHUNK = 1 << 18  # bytes of text aligned at once
+LOOKUPS = 1 << 19  # links whose counts are looked up at once
 KINDS = ("end", "overlap", "group")
 OUT = "n_a long, n_b long, n_groups long, groups string, links struct<a:array<int>,b:array<int>>"
 
@@ -179,12 +180,18 @@ def with_counts(aligned: DataFrame) -> DataFrame:
     np.maximum.at(highest, codes & 0xFFFFFFFF, counts)
     best = counts == highest[codes & 0xFFFFFFFF]
 
-    def look_up(links: pa.Array) -> pa.Array:
-        a, b = links.field("a"), links.field("b")
+    def sums(a: pa.ListArray, b: pa.ListArray) -> list[np.ndarray]:
         at = np.searchsorted(codes, (a.flatten().to_numpy().astype(np.int64) << 32) | b.flatten().to_numpy())
         stops = np.cumsum(a.value_lengths().to_numpy(zero_copy_only=False)).astype(np.int64)
-        sums = [np.diff(np.concatenate([[0], np.cumsum(x[at])])[stops], prepend=0) for x in (best.astype(np.int64), counts)]
-        return pa.StructArray.from_arrays([pa.array(x, pa.int64()) for x in sums], ["n_best", "count_sum"])
+        return [np.diff(np.concatenate([[0], np.cumsum(x[at], dtype=np.int64)])[stops], prepend=0) for x in (best, counts)]
+
+    def look_up(links: pa.Array) -> pa.Array:
+        a, b = links.field("a"), links.field("b")
+        # Rows are taken in stretches, so that memory follows the links of a stretch and not those of a batch.
+        stretch = np.cumsum(a.value_lengths().to_numpy(zero_copy_only=False)) // LOOKUPS
+        stops = [*(np.flatnonzero(np.diff(stretch)) + 1).tolist(), len(a)]
+        parts = [sums(a.slice(i, j - i), b.slice(i, j - i)) for i, j in zip([0, *stops], stops)]
+        return pa.StructArray.from_arrays([pa.array(np.concatenate(x), pa.int64()) for x in zip(*parts)], ["n_best", "count_sum"])
 
     found = F.arrow_udf(look_up, "n_best long, count_sum long")("links").alias("found")
     kept = [c for c in rows.columns if c != "links"]

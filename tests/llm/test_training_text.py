@@ -207,6 +207,16 @@ def test_alignment_equals_plain_version(spark, tokenizer_dir, tmp_path):
     assert got == plain_alignment(dict(enumerate(texts)), tokenizer_dir)
 
 
+def test_link_counts_do_not_depend_on_stretches(spark, tokenizer_dir, monkeypatch):
+    texts = [None, "", "a b", "the end of the line " * 9, "the end", "", "line by line"] * 3
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    files = [f"{tokenizer_dir}/{name}" for name in ("byte_bpe_50k.tiktoken", "piece_bpe_32k.model")]
+    count = lambda: sorted(map(str, alignment.with_counts(alignment.align(docs, *files)).collect()))
+    whole = count()
+    monkeypatch.setattr(alignment, "LOOKUPS", 5)
+    assert count() == whole
+
+
 @pytest.mark.parametrize("kind", alignment.KINDS)
 def test_links_of_each_kind(kind):
     rng = np.random.default_rng(1)
