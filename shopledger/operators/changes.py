@@ -7,13 +7,14 @@ everything else here is joins, windows and keyed aggregation over the batch.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopledger.functions.money import AMOUNT_TYPE, line_total, sales_tax
 from shopledger.operators import fold
 from shopledger.operators.cleanse import typed_sql
 from shopledger.operators.fold import ACCEPTED, BAD_OP
+from shopledger.operators.sequence import carry_forward
 
 OPS = ["insert", "update", "delete"]
 PRICE_COLUMNS = ["seq", "ts", "product_id", "new_price"]
@@ -83,20 +84,20 @@ def with_default_quantity(lines: DataFrame) -> DataFrame:
 
 # --- prices --------------------------------------------------------------------------------
 
+def with_old_price(products: DataFrame, prices: DataFrame) -> DataFrame:
+    """Each update with the price it replaces: the previous update's new price, NULL included, at first the loaded price."""
+    start = products.select("product_id", F.col("current_price").alias("_start"))
+    priced = carry_forward(prices.withColumn("_price", F.struct(F.col("new_price").alias("p"))), "_price", "_before")
+    old = F.when(F.col("_before").isNotNull(), F.col("_before.p")).otherwise(F.col("_start"))
+    return priced.join(start, "product_id").select(*PRICE_COLUMNS, old.alias("old_price"))
+
+
 def price_history(products: DataFrame, prices: DataFrame) -> DataFrame:
-    """One row per real price change, old and new both non-NULL and different, in seq order.
+    """One row per real price change, old and new both non-NULL and different.
 
-    The price in force before a product's first update is its loaded price; after that it
-    is the previous update's new price, NULL included (a NULL in between is not logged on
-    either side but still changes the price in force).
+    A NULL in between is not logged on either side but still changes the price in force.
     """
-    w = Window.partitionBy("product_id").orderBy("seq")
-    start = products.select("product_id", F.col("current_price").alias("_start"))
-    seeded = prices.join(start, "product_id").select(
-        "seq", "ts", "product_id", "new_price",
-        F.when(F.lag("seq").over(w).isNull(), F.col("_start")).otherwise(F.lag("new_price").over(w)).alias("old_price"),
-    )
-    logged = seeded.filter(
+    logged = with_old_price(products, prices).filter(
         F.col("old_price").isNotNull() & F.col("new_price").isNotNull() & (F.col("old_price") != F.col("new_price"))
     )
     return logged.select(
@@ -138,8 +139,8 @@ def insert_price_capture(lines: DataFrame, prices: DataFrame, products: DataFram
     """Each insert with the price in force at its seq: the last earlier update, else the loaded price.
 
     An as-of join by seq: inserts and updates are merged per product and the latest update
-    before each insert is carried forward by a running `last(..., ignorenulls)` window. The
-    update is wrapped in a struct so an update to NULL stays distinct from no update.
+    before each insert is carried forward. The update is wrapped in a struct so an update to
+    NULL stays distinct from no update.
     """
     inserts = lines.filter(F.col("op") == "insert").select(
         "seq", "order_id", "product_id", F.lit(None).cast("struct<p:decimal(6,2)>").alias("_px")
@@ -147,8 +148,7 @@ def insert_price_capture(lines: DataFrame, prices: DataFrame, products: DataFram
     updates = prices.select(
         "seq", F.lit(None).cast("long").alias("order_id"), "product_id", F.struct(F.col("new_price").alias("p")).alias("_px")
     )
-    w = Window.partitionBy("product_id").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
-    merged = inserts.unionByName(updates).withColumn("_in_force", F.last("_px", ignorenulls=True).over(w))
+    merged = carry_forward(inserts.unionByName(updates), "_px", "_in_force")
     start = products.select("product_id", F.col("current_price").alias("_start"))
     captured = merged.filter(F.col("_px").isNull()).join(start, "product_id", "left")
     return captured.select(
