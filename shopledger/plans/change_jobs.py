@@ -14,7 +14,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopledger.operators import arrival, billing, changes, documents, refresh, reports
+from shopledger.operators import arrival, billing, changes, documents, pricing, refresh, reports
 from shopledger.plans import cascade
 from shopledger.plans.model import Model
 from shopledger.session import run_dir
@@ -214,3 +214,15 @@ def reorder_report(spark: SparkSession, data_dir: str) -> DataFrame:
     run = SinglePass(spark, data_dir, "reorder_report")
     products = changes.maintain_stock(run.model.products, run.decisions)
     return changes.reorder_report(products, run.decisions)
+
+
+def sales_per_price(
+    spark: SparkSession,
+    data_dir: str,
+    since: dt.datetime = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc),
+    until: dt.datetime = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc),
+) -> DataFrame:
+    """How well every product sold at each price it has had."""
+    p = SinglePass(spark, data_dir, "sales_per_price")
+    starts = p.table(pricing.price_starts(p.model.products, p.prices), "price_starts")
+    return pricing.sales_per_price(p.model.products, starts, p.decisions, since, until)
