@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopledger import schemas
-from shopledger.operators import analytics, billing, documents, quality, reports, segments
+from shopledger.operators import analytics, billing, documents, forecast, quality, reports, segments
 from shopledger.plans import load
 from shopledger.plans.model import Model
 from shopledger.session import run_dir
@@ -132,6 +133,12 @@ def daily_sales_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.sales_trends(m.line_totals, m.orders, "day")
 
 
+def sales_forecast(spark: SparkSession, data_dir: str, start: dt.date = dt.date(2025, 1, 1)) -> DataFrame:
+    """Units every product will sell in the three months from `start` on, and how the three before would have been forecast."""
+    m = Model(spark, data_dir)
+    return forecast.sales_forecast(m.products, m.orders, m.order_lines, start)
+
+
 def customer_behavior(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders, spend, average order value, products and order dates per customer."""
     m = Model(spark, data_dir)
