@@ -17,8 +17,9 @@ are far from the centre, as in a family that shares a template. Each text of an
 first. Two texts that reach the threshold leave few shingles unshared, so the first shingle they share stands near the
 start of both lists, where a template's shingles are not. Texts with a common entry form a group, in which
 each meets a fixed number of others. Small groups are compared in full that way; larger ones go through more turns, in
-another order and with twice as many others each, until a turn finds no new link. The work of a turn grows with the
-number of texts, not of pairs.
+another order and with twice as many others each, until a turn finds no new link. Most of a family is one class by then. What
+large groups still hold in different classes is compared in full, block by block: each text has a fingerprint that
+tells how many shingles two texts differ by at least, and only pairs that can reach the threshold leave a block.
 
 Defined results: exact copies are one text from the start. A null text or one without words is
 alone in its class. Texts of fewer than `SHINGLE` words have one shingle, the whole text. The class id is the
@@ -45,6 +46,8 @@ PICKS = 3
 SKETCHES = 16
 NEAR = 8  # texts of a shingle's group that each text meets in the first turn
 PART = 1000  # texts of a large group that are ordered together
+BLOCK = 5000  # texts of a large group on either side of a block that is compared in full
+PRINT_BITS = 1024
 SLOT_SHIFT = np.uint64(44)  # the upper 20 bits of a shingle's hash are its slot
 _RNG = np.random.default_rng(10)
 _MIX = _RNG.integers(1, 2**63, SHINGLE, dtype=np.uint64) | np.uint64(1)
@@ -178,15 +181,21 @@ def _near(turn: int) -> int:
     return min(NEAR << turn, PART - 1)
 
 
+def _apart(listed: DataFrame, roots: DataFrame, met: int) -> DataFrame:
+    """`listed` with each text's root and the size n of its group, for groups of different roots whose texts have met
+    only `met` others."""
+    rows = listed.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    groups = rows.groupBy("gram").agg(F.min("root").alias("least"), F.max("root").alias("most"), F.count(F.lit(1)).alias("n"))
+    return rows.join(groups.where((F.col("least") != F.col("most")) & (F.col("n") > met + 1)).select("gram", "n"), "gram")
+
+
 def _neighbours(listed: DataFrame, roots: DataFrame, turn: int, threshold: float) -> DataFrame:
     """Pairs (a, b) of texts that share a listed shingle, have different roots and can reach the threshold.
 
     Each text meets the next ones of its group in an order that changes with `turn`. Where those were all others, the
     group is done and stays out of later turns. Large groups are dealt into parts, so none gathers in one task.
     """
-    rows = listed.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    apart = rows.groupBy("gram").agg(F.min("root").alias("least"), F.max("root").alias("most"), F.count(F.lit(1)).alias("n")).where("least <> most")
-    rows = rows.join(apart.where(F.col("n") > (_near(turn - 1) + 1 if turn else 1)).select("gram", "n"), "gram")
+    rows = _apart(listed, roots, _near(turn - 1) if turn else 0)
     part = F.pmod(F.xxhash64("node", F.lit(turn)), F.ceil(F.col("n") / PART))
     following = Window.partitionBy("gram", part).orderBy(F.xxhash64("node", F.lit(-1 - turn))).rowsBetween(1, _near(turn))
     pairs = rows.withColumn("others", F.collect_list(F.struct("node", "root", "size", "at")).over(following)).withColumn("other", F.explode("others"))
@@ -197,6 +206,47 @@ def _neighbours(listed: DataFrame, roots: DataFrame, turn: int, threshold: float
     return pairs.select(F.least("node", "other.node").alias("a"), F.greatest("node", "other.node").alias("b")).distinct()
 
 
+def fingerprint(grams: np.ndarray) -> bytes:
+    """Bits that tell whether an odd number of labelled shingles falls on them; two texts differ by at least as many
+    shingles as their fingerprints do by bits."""
+    places = (grams % np.uint64(PRINT_BITS)).astype(np.int64)
+    return np.packbits(np.bincount(places, minlength=PRINT_BITS) & 1).tobytes()
+
+
+def _remaining(texts: DataFrame, listed: DataFrame, roots: DataFrame, turn: int, threshold: float) -> DataFrame:
+    """All pairs (a, b) with different roots that can reach the threshold, from the groups that `turn` didn't compare in full.
+
+    A group's texts are dealt into parts, and every two parts make a block, so no task holds more than a block.
+    """
+
+    def prints(texts: pa.Array) -> pa.Array:
+        return pa.array([fingerprint(labelled(shingles(x.as_py()))) for x in texts.cast(pa.binary())], pa.binary())
+
+    def run(block: pa.Table) -> pa.Table:
+        nodes, own = block["node"].to_pylist(), block["part"].to_numpy()
+        root = np.unique(np.array([x.hex() for x in block["root"].to_pylist()]), return_inverse=True)[1]
+        size, at = block["size"].to_numpy().astype(np.int64), block["at"].to_numpy()
+        bits = np.frombuffer(b"".join(block["print"].to_pylist()), dtype=np.uint64).reshape(len(nodes), -1)
+        low, high = own.min(), own.max()
+        inside = block["low"][0].as_py() == block["high"][0].as_py()
+        pairs = []
+        for i in np.flatnonzero(own == low) if inside or low != high else ():
+            others = np.arange(i + 1, len(nodes)) if inside else np.flatnonzero(own == high)
+            needed = np.ceil(threshold * (size[i] + size[others]) / (1 + threshold) - 1e-9)
+            able = (root[others] != root[i]) & (np.minimum(size[i] - at[i], size[others] - at[others]) >= needed)
+            others, needed = others[able], needed[able]
+            apart = np.bitwise_count(bits[others] ^ bits[i]).sum(axis=1, dtype=np.int64)
+            pairs += [sorted((nodes[i], nodes[j])) for j in others[apart <= size[i] + size[others] - 2 * needed]]
+        return pa.table({"a": pa.array([p[0] for p in pairs], pa.binary()), "b": pa.array([p[1] for p in pairs], pa.binary())})
+
+    rows = _apart(listed, roots, _near(turn))
+    parts = F.ceil(F.col("n") / BLOCK).cast("int")
+    rows = rows.withColumn("part", F.pmod(F.xxhash64("node"), parts).cast("int")).withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))
+    marked = texts.join(rows.select("node").distinct(), "node", "left_semi").select("node", F.arrow_udf(prints, "binary")("text").alias("print"))
+    blocks = rows.join(marked, "node").withColumn("low", F.least("part", "other")).withColumn("high", F.greatest("part", "other"))
+    return blocks.groupBy("gram", "low", "high").applyInArrow(run, "a binary, b binary").distinct()
+
+
 def links(texts: DataFrame, pairs: DataFrame, threshold: float) -> DataFrame:
     """The `pairs` (a, b) of nodes whose `texts` (node, text) reach the threshold, with their similarity."""
     sides = pairs.select("a", "b", F.explode(F.array("a", "b")).alias("node"))
@@ -242,13 +292,16 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     texts = kept(texts.where(F.col("id").eqNullSafe(F.col("first"))).dropDuplicates(["node"]).select("node", "text"), "texts")
     roots = components(links(texts, pairs, threshold))
     listed = kept(_listed(texts.join(_open(buckets, roots), "node", "left_semi"), threshold), "listed")
+
+    def joined(more: DataFrame) -> DataFrame:
+        return components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).union(more.select("a", "b")))
+
     turn = 0
-    while True:
-        more = kept(links(texts, _neighbours(listed, roots, turn, threshold), threshold), f"links-{turn}")
-        if more.isEmpty():
-            break
-        roots = components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).union(more.select("a", "b")))
-        turn += 1
+    while not (more := kept(links(texts, _neighbours(listed, roots, turn, threshold), threshold), f"links-{turn}")).isEmpty():
+        roots, turn = joined(more), turn + 1
+    more = kept(links(texts, _remaining(texts, listed, roots, turn, threshold), threshold), "links-rest")
+    if not more.isEmpty():
+        roots = joined(more)
     roots = nodes.select("node", "id").join(roots, "node", "left").select("node", "id", F.coalesce("root", "node").alias("root"))
     classes = roots.join(roots.groupBy("root").agg(F.min("id").alias("class_id")), "root").select("node", "class_id")
     alone = rows.where("node is null").select("id", "node", F.col("id").alias("class_id"))

@@ -167,6 +167,20 @@ def grams(text: str) -> set:
     return {tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))}
 
 
+def test_large_groups_are_compared_in_full(spark, monkeypatch):
+    """Pairs are found even if the texts of a group have met none of their partners in the turns."""
+    none = frame(spark, [], "a binary, b binary")
+    monkeypatch.setattr(order_minhash, "_stars", lambda *x: none)
+    monkeypatch.setattr(order_minhash, "_neighbours", lambda *x: none)
+    monkeypatch.setattr(order_minhash, "_near", lambda turn: 0)
+    monkeypatch.setattr(order_minhash, "BLOCK", 5, raising=False)
+    blocks = [" ".join(f"w{b}x{i}" for i in range(25)) for b in range(6)]
+    texts = [" ".join(blocks[b] for b in chosen) for chosen in combinations(range(6), 3)]
+    rows = [*enumerate(texts), *((100 + k, f"{texts[k]} end") for k in range(0, 20, 2))]
+    got = {r["id"]: r["class_id"] for r in order_minhash.near_duplicates(frame(spark, rows)).collect()}
+    assert got == {k: k % 100 for k, _ in rows}
+
+
 def test_near_duplicate_classes(spark):
     rng = random.Random(5)
     rows = []
