@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from shopledger.operators import cleanse
+from shopledger.operators import cleanse, documents
 
 
 @pytest.fixture
@@ -32,3 +32,23 @@ def test_versions_travel_once(large):
     steps = plan(one)
     assert [x.split("(")[0] for x in steps if x.startswith("Exchange")] == ["Exchange hashpartitioning"]
     assert not any("Aggregate" in x for x in steps[next(i for i, x in enumerate(steps) if x.startswith("Exchange")) :])
+
+
+def test_documents_are_nested_at_their_customer(large):
+    customers = large.createDataFrame([(1, "00001"), (2, None)], "customer_id long, zip string").selectExpr(
+        "customer_id", "'A' first_name", "'B' last_name", "'e' email", "'s' address1", "'' address2", "zip"
+    )
+    cities = large.createDataFrame([("00001", "C", "S")], "zip string, city string, state string")
+    orders = large.createDataFrame([(10, 1), (11, 1), (12, None)], "order_id long, customer_id long").selectExpr(
+        "order_id", "customer_id", "date'2024-01-01' date_placed", "cast(null as date) date_shipped"
+    )
+    lines = large.createDataFrame([(10, 8), (10, 7), (12, 7)], "order_id long, product_id long").selectExpr(
+        "order_id", "product_id", "1 quantity", "cast(null as decimal(6,2)) unit_price", "cast(null as decimal(18,2)) line_total"
+    )
+    products = large.createDataFrame([(7, "seven")], "product_id long, name string")
+    docs = documents.customer_documents(customers, cities, orders, lines, products)
+    found = {d.customer_id: [(o.order_id, [(x.product_id, x.product_name) for x in o.lines]) for o in d.orders] for d in docs.collect()}
+    assert found == {1: [(10, [(7, "seven"), (8, None)]), (11, [])], 2: []}
+    steps = plan(docs)
+    nested = [i for i, x in enumerate(steps) if "collect_list" in x]
+    assert not any(x.startswith("Exchange") for x in steps[nested[0] : nested[-1]])
