@@ -68,3 +68,9 @@ def test_rejected_changes_are_kept_whole(spark, sf0001, monkeypatch, tmp_path):
     assert rows(kept.select("feed", "seq", "copies", "status")) == rows(checked)
     assert {"op", "order_id", "product_id", "quantity", "new_price", "ts"} <= set(kept.columns)
     assert kept.where("product_id is not null").count() > 0
+
+
+def test_stored_tables_are_compressed_with_zstd(spark, tmp_path):
+    cascade.write_table(spark.range(3), str(tmp_path / "t"))
+    assert list(tmp_path.glob("t/version-000001/*.zstd.parquet"))
+    assert rows(cascade.read_table(spark, str(tmp_path / "t"))) == rows(spark.range(3))
