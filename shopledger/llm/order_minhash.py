@@ -16,8 +16,8 @@ A bucket whose texts are not all in one class by then is open: two of its texts
 are far from the centre, as in a family that shares a template. Each text of an open bucket lists its shingles, rare ones
 first. Two texts that reach the threshold leave few shingles unshared, so the first shingle they share stands near the
 start of both lists, where a template's shingles are not. Texts with a common entry form a group, in which
-each meets a fixed number of others. Small groups are compared in full that way; larger ones go through more turns, in
-another order and with twice as many others each, until a turn finds no new link. Most of a family is one class by then. What
+each meets a fixed number of others. Small groups are compared in full that way; larger ones take another turn, in
+another order and with more others each. Most of a family is one class by then. What
 large groups still hold in different classes is compared in full, block by block: each text has a fingerprint that
 tells how many shingles two texts differ by at least, and only pairs that can reach the threshold leave a block.
 
@@ -33,7 +33,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopledger.llm import bitmap
@@ -44,7 +44,8 @@ from shopledger.session import run_dir
 SHINGLE = 5
 PICKS = 3
 SKETCHES = 16
-NEAR = 8  # texts of a shingle's group that each text meets in the first turn
+NEAR = 8  # texts of a shingle's group that each text meets in the first turn, and how many times more in the next
+TURNS = 2  # turns before the rest is compared in full
 PART = 1000  # texts of a large group that are ordered together
 BLOCK = 5000  # texts of a large group on either side of a block that is compared in full
 PRINT_BITS = 1024
@@ -176,33 +177,42 @@ def _listed(texts: DataFrame, threshold: float) -> DataFrame:
     return texts.select("node", F.explode(listed("text")).alias("s")).select("node", "s.*")
 
 
+def _shared(listed: DataFrame) -> DataFrame:
+    """`listed` without the shingles that only one text lists."""
+    uses = listed.groupBy("gram").agg(F.count(F.lit(1)).alias("n"))
+    return listed.join(uses.where("n > 1"), "gram", "left_semi")
+
+
 def _near(turn: int) -> int:
     """How many texts of its group each text meets in a turn: at most all others of its part."""
-    return min(NEAR << turn, PART - 1)
+    return min(NEAR ** (turn + 1), PART - 1)
 
 
 def _apart(listed: DataFrame, roots: DataFrame, met: int) -> DataFrame:
     """`listed` with each text's root and the size n of its group, for groups of different roots whose texts have met
     only `met` others."""
-    rows = listed.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    rows = listed.select("node", "size", "at", "gram").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     groups = rows.groupBy("gram").agg(F.min("root").alias("least"), F.max("root").alias("most"), F.count(F.lit(1)).alias("n"))
     return rows.join(groups.where((F.col("least") != F.col("most")) & (F.col("n") > met + 1)).select("gram", "n"), "gram")
 
 
-def _neighbours(listed: DataFrame, roots: DataFrame, turn: int, threshold: float) -> DataFrame:
+def _neighbours(apart: DataFrame, turn: int, threshold: float) -> DataFrame:
     """Pairs (a, b) of texts that share a listed shingle, have different roots and can reach the threshold.
 
     Each text meets the next ones of its group in an order that changes with `turn`. Where those were all others, the
-    group is done and stays out of later turns. Large groups are dealt into parts, so none gathers in one task.
+    group is done. Large groups are dealt into parts, so none gathers in one task.
     """
-    rows = _apart(listed, roots, _near(turn - 1) if turn else 0)
     part = F.pmod(F.xxhash64("node", F.lit(turn)), F.ceil(F.col("n") / PART))
     following = Window.partitionBy("gram", part).orderBy(F.xxhash64("node", F.lit(-1 - turn))).rowsBetween(1, _near(turn))
-    pairs = rows.withColumn("others", F.collect_list(F.struct("node", "root", "size", "at")).over(following)).withColumn("other", F.explode("others"))
-    needed = F.ceil(threshold * (F.col("size") + F.col("other.size")) / (1 + threshold) - 1e-9)
-    # Nothing in front of the first shared shingle is shared, so what follows must be enough on both sides.
-    enough = F.least(F.col("size") - F.col("at"), F.col("other.size") - F.col("other.at")) >= needed
-    pairs = pairs.where((F.col("root") != F.col("other.root")) & enough)
+
+    def able(other: Column) -> Column:
+        needed = F.ceil(threshold * (F.col("size") + other["size"]) / (1 + threshold) - 1e-9)
+        # Nothing in front of the first shared shingle is shared, so what follows must be enough on both sides.
+        enough = F.least(F.col("size") - F.col("at"), other["size"] - other["at"]) >= needed
+        return (F.col("root") != other["root"]) & enough
+
+    rows = apart.withColumn("others", F.collect_list(F.struct("node", "root", "size", "at")).over(following))
+    pairs = rows.select("node", F.explode(F.filter("others", able)).alias("other"))
     return pairs.select(F.least("node", "other.node").alias("a"), F.greatest("node", "other.node").alias("b")).distinct()
 
 
@@ -213,8 +223,8 @@ def fingerprint(grams: np.ndarray) -> bytes:
     return np.packbits(np.bincount(places, minlength=PRINT_BITS) & 1).tobytes()
 
 
-def _remaining(texts: DataFrame, listed: DataFrame, roots: DataFrame, turn: int, threshold: float) -> DataFrame:
-    """All pairs (a, b) with different roots that can reach the threshold, from the groups that `turn` didn't compare in full.
+def _remaining(texts: DataFrame, apart: DataFrame, threshold: float) -> DataFrame:
+    """All pairs (a, b) with different roots that can reach the threshold, from the groups of `apart`.
 
     A group's texts are dealt into parts, and every two parts make a block, so no task holds more than a block.
     """
@@ -239,9 +249,8 @@ def _remaining(texts: DataFrame, listed: DataFrame, roots: DataFrame, turn: int,
             pairs += [sorted((nodes[i], nodes[j])) for j in others[apart <= size[i] + size[others] - 2 * needed]]
         return pa.table({"a": pa.array([p[0] for p in pairs], pa.binary()), "b": pa.array([p[1] for p in pairs], pa.binary())})
 
-    rows = _apart(listed, roots, _near(turn))
     parts = F.ceil(F.col("n") / BLOCK).cast("int")
-    rows = rows.withColumn("part", F.pmod(F.xxhash64("node"), parts).cast("int")).withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))
+    rows = apart.withColumn("part", F.pmod(F.xxhash64("node"), parts).cast("int")).withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))
     marked = texts.join(rows.select("node").distinct(), "node", "left_semi").select("node", F.arrow_udf(prints, "binary")("text").alias("print"))
     blocks = rows.join(marked, "node").withColumn("low", F.least("part", "other")).withColumn("high", F.greatest("part", "other"))
     return blocks.groupBy("gram", "low", "high").applyInArrow(run, "a binary, b binary").distinct()
@@ -296,10 +305,14 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     def joined(more: DataFrame) -> DataFrame:
         return components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).union(more.select("a", "b")))
 
-    turn = 0
-    while not (more := kept(links(texts, _neighbours(listed, roots, turn, threshold), threshold), f"links-{turn}")).isEmpty():
-        roots, turn = joined(more), turn + 1
-    more = kept(links(texts, _remaining(texts, listed, roots, turn, threshold), threshold), "links-rest")
+    # Groups that are done or all in one class stay out of what follows.
+    apart = kept(_apart(kept(_shared(listed), "shared"), roots, 0), "apart")
+    for turn in range(TURNS):
+        more = kept(links(texts, _neighbours(apart, turn, threshold), threshold), f"links-{turn}")
+        if not more.isEmpty():
+            roots = joined(more)
+        apart = kept(_apart(apart, roots, _near(turn)), f"apart-{turn}")
+    more = kept(links(texts, _remaining(texts, apart, threshold), threshold), "links-rest")
     if not more.isEmpty():
         roots = joined(more)
     roots = nodes.select("node", "id").join(roots, "node", "left").select("node", "id", F.coalesce("root", "node").alias("root"))

@@ -219,6 +219,24 @@ def test_pairs_within_a_template_family(spark):
     assert got == {i: i - i % 2 for i in range(400)}
 
 
+def test_compared_groups_stay_out_of_later_turns(spark, monkeypatch):
+    """A turn gets no shingles of groups that were compared in full, nor those that only one text lists."""
+    turns, neighbours = [], order_minhash._neighbours
+
+    def noted(listed, *rest):
+        turns.append(listed.groupBy("gram").count().agg(F.min("count"), F.max("count")).first())
+        return neighbours(listed, *rest)
+
+    monkeypatch.setattr(order_minhash, "_neighbours", noted)
+    rng, rows = random.Random(17), []
+    for size in (4, 30):
+        template = made_up(150, rng)
+        rows += [(len(rows) + i, " ".join([template, *(f"own{size}-{i}-{k}" for k in range(28))])) for i in range(size)]
+    got = {r["id"]: r["class_id"] for r in order_minhash.near_duplicates(frame(spark, rows)).collect()}
+    assert got == {i: i for i in range(34)}
+    assert [tuple(t) for t in turns] == [(4, 30), (30, 30)]
+
+
 def test_longer_copies_in_a_very_large_family(spark):
     """Copies of one word more are found however many texts share the template."""
     template = made_up(75, random.Random(16))
