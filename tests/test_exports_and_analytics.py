@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import math
 import os
 import tempfile
@@ -44,6 +45,16 @@ def test_customer_documents_round_trip(spark, sf0001):
     assert len(ids) == len(set(ids))
 
 
+def test_documents_are_stored_compressed(spark, tmp_path):
+    docs = spark.createDataFrame([(1, None), (2, "two")], "id long, name string")
+    sinks.export_documents(docs, str(tmp_path))
+    files = [p for p in tmp_path.rglob("part-*") if not p.name.startswith(".")]
+    assert files and all(p.name.endswith(".json.gz") for p in files)
+    lines = sorted(line for p in files for line in gzip.decompress(p.read_bytes()).decode().splitlines())
+    assert lines == ['{"id":1,"name":null}', '{"id":2,"name":"two"}']
+    assert sorted(map(tuple, sinks.read_documents(spark, str(tmp_path), docs.schema).collect())) == [(1, None), (2, "two")]
+
+
 def test_product_documents_unsold_have_empty_buyers(spark, sf0001):
     back = report_jobs.export_product_documents(spark, sf0001, os.path.join(tempfile.mkdtemp(prefix="docs-"), "p"))
     assert back.schema == schemas.PRODUCT_DOCUMENT
