@@ -168,7 +168,7 @@ def products_by_name(products: DataFrame, prefix: str) -> DataFrame:
 def products_of_customer(customer_id: int, orders: DataFrame, order_lines: DataFrame, products: DataFrame) -> DataFrame:
     """The distinct products one customer bought, cancelled orders included."""
     theirs = orders.filter(F.col("customer_id") == F.lit(customer_id)).select("order_id")
-    bought = order_lines.join(theirs, "order_id", "left_semi").select("product_id")
+    bought = order_lines.join(theirs, "order_id").select("product_id")  # a semi join would move below the count, to the units
     return products.join(bought, "product_id", "left_semi").select("product_id", "name", "current_price")
 
 

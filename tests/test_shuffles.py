@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from shopledger.operators import cleanse, documents
+from shopledger.operators import cleanse, documents, reports
 
 
 @pytest.fixture
@@ -52,3 +52,30 @@ def test_documents_are_nested_at_their_customer(large):
     steps = plan(docs)
     nested = [i for i, x in enumerate(steps) if "collect_list" in x]
     assert not any(x.startswith("Exchange") for x in steps[nested[0] : nested[-1]])
+
+
+def base_tables(spark):
+    units = spark.createDataFrame([("10", "7"), (" 10", "7"), ("10", "8"), ("11", "9"), ("12", "7"), (None, "7")], "order_id string, product_id string")
+    orders = spark.createDataFrame([(10, 1), (11, 1), (13, 2)], "order_id long, customer_id long")
+    products = spark.createDataFrame([(7, "seven"), (8, None)], "product_id long, name string").selectExpr("*", "cast(2.5 as decimal(6,2)) current_price")
+    return units, orders, products
+
+
+def test_units_are_counted_where_their_order_is(large):
+    units, orders, products = base_tables(large)
+    lines = cleanse.priced_order_lines(units, orders, products, 9)
+    assert sorted((r.order_id, r.product_id, r.quantity, float(r.line_total)) for r in lines.collect()) == [(10, 7, 2, 5.0), (10, 8, 1, 2.5)]
+    steps = plan(lines)
+    dealt = next(i for i, x in enumerate(steps) if x.startswith("Exchange hashpartitioning(order_id") and ", 9" in x)
+    units_read = next(i for i, x in enumerate(steps) if i > dealt and "Scan" in x)
+    assert not any("Aggregate" in x or x.startswith("Exchange") for x in steps[dealt + 1 : units_read])
+
+
+def test_one_customers_lines_are_counted_in_parts_too(large):
+    units, orders, products = base_tables(large)
+    bought = reports.products_of_customer(1, orders, cleanse.priced_order_lines(units, orders, products, 9), products)
+    assert sorted(r.product_id for r in bought.collect()) == [7, 8]
+    steps = plan(bought)
+    dealt = next(i for i, x in enumerate(steps) if x.startswith("Exchange hashpartitioning(order_id") and ", 9" in x)
+    units_read = next(i for i, x in enumerate(steps) if i > dealt and "Scan" in x)
+    assert not any("Join" in x for x in steps[dealt + 1 : units_read])
