@@ -43,12 +43,13 @@ def product_buyers(products: DataFrame, order_lines: DataFrame, orders: DataFram
 
 def customer_purchases(customers: DataFrame, orders: DataFrame, order_lines: DataFrame, products: DataFrame) -> DataFrame:
     """Per customer, the distinct products bought as `id name` joined by '|' in numeric id order."""
-    labels = products.select("product_id", joined("product_id", "name").alias("label"))
+    # Products travel to their customer as plain rows, where equal names are neighbours; labels are built there.
     lists = (
         buyer_pairs(order_lines, orders)
-        .join(labels, "product_id")
+        .join(products.select("product_id", "name"), "product_id")
+        .repartition("customer_id")
         .groupBy("customer_id")
-        .agg(ordered_list("product_id", "label", "|").alias("products"))
+        .agg(ordered_list("product_id", joined("product_id", "name"), "|").alias("products"))
     )
     return customers.select("customer_id", "first_name", "last_name").join(lists, "customer_id", "left")
 

@@ -79,3 +79,13 @@ def test_one_customers_lines_are_counted_in_parts_too(large):
     dealt = next(i for i, x in enumerate(steps) if x.startswith("Exchange hashpartitioning(order_id") and ", 9" in x)
     units_read = next(i for i, x in enumerate(steps) if i > dealt and "Scan" in x)
     assert not any("Join" in x for x in steps[dealt + 1 : units_read])
+
+
+def test_products_travel_to_their_customer_as_plain_rows(large):
+    units, orders, products = base_tables(large)
+    customers = large.createDataFrame([(1, "A", "B"), (2, "C", "D")], "customer_id long, first_name string, last_name string")
+    lists = reports.customer_purchases(customers, orders, cleanse.priced_order_lines(units, orders, products), products)
+    assert sorted(map(tuple, lists.collect())) == [(1, "A", "B", "7 seven"), (2, "C", "D", None)]
+    steps = plan(lists)
+    built = [i for i, x in enumerate(steps) if "collect_list" in x]
+    assert not any(x.startswith("Exchange") for x in steps[built[0] : built[-1]])
